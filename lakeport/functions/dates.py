@@ -26,7 +26,7 @@ def from_epoch_days(c, epoch: str = SAS_EPOCH, missing=None) -> Column:
 
 def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date with a pattern; text that is not a real date gives NULL."""
-    return F.try_to_date(_col(c), F.lit(fmt))
+    return F.try_to_date(_col(c), fmt)
 
 
 def parse_text_date(c, fmt: str) -> Column:
@@ -36,7 +36,7 @@ def parse_text_date(c, fmt: str) -> Column:
     text, so ``00000000``, ``D/S`` or 13th months give NULL.
     """
     c = _col(c)
-    d = F.try_to_date(c, F.lit(fmt))
+    d = F.try_to_date(c, fmt)
     return F.when(c.rlike(r"^[0-9]{8}$") & (F.date_format(d, fmt) == c), d)
 
 

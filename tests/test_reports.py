@@ -5,6 +5,21 @@ from tests.conftest import assert_same_rows, sf_dir
 
 CASES = {
     "weekly_arrivals": (arrival_reports.weekly_arrivals, arrival_reports.WEEKLY_ARRIVALS_SQL),
+    "monthly_arrivals_by_port": (arrival_reports.monthly_arrivals_by_port, arrival_reports.MONTHLY_ARRIVALS_BY_PORT_SQL),
+    "arrivals_by_mode_and_purpose": (arrival_reports.arrivals_by_mode_and_purpose, arrival_reports.ARRIVALS_BY_MODE_AND_PURPOSE_SQL),
+    "stay_length_by_visa_type": (arrival_reports.stay_length_by_visa_type, arrival_reports.STAY_LENGTH_BY_VISA_TYPE_SQL),
+    "overstay_records": (arrival_reports.overstay_records, arrival_reports.OVERSTAY_RECORDS_SQL),
+    "departure_match_by_port": (arrival_reports.departure_match_by_port, arrival_reports.DEPARTURE_MATCH_BY_PORT_SQL),
+    "visa_mix_by_country": (arrival_reports.visa_mix_by_country, arrival_reports.VISA_MIX_BY_COUNTRY_SQL),
+    "age_bands_by_purpose": (arrival_reports.age_bands_by_purpose, arrival_reports.AGE_BANDS_BY_PURPOSE_SQL),
+    "gender_mix_by_port": (arrival_reports.gender_mix_by_port, arrival_reports.GENDER_MIX_BY_PORT_SQL),
+    "daily_arrivals_calendar": (arrival_reports.daily_arrivals_calendar, arrival_reports.DAILY_ARRIVALS_CALENDAR_SQL),
+    "arrivals_by_weekday": (arrival_reports.arrivals_by_weekday, arrival_reports.ARRIVALS_BY_WEEKDAY_SQL),
+    "top_flights": (arrival_reports.top_flights, arrival_reports.TOP_FLIGHTS_SQL),
+    "port_mode_purpose_cube": (arrival_reports.port_mode_purpose_cube, arrival_reports.PORT_MODE_PURPOSE_CUBE_SQL),
+    "rolling_7day_port_arrivals": (arrival_reports.rolling_7day_port_arrivals, arrival_reports.ROLLING_7DAY_PORT_ARRIVALS_SQL),
+    "week_over_week_port_change": (arrival_reports.week_over_week_port_change, arrival_reports.WEEK_OVER_WEEK_PORT_CHANGE_SQL),
+    "monthly_residency_pivot": (arrival_reports.monthly_residency_pivot, arrival_reports.MONTHLY_RESIDENCY_PIVOT_SQL),
 }
 
 
