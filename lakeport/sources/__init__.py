@@ -2,6 +2,6 @@
 text, binary SAS files) and writers of lake tables."""
 
 from lakeport.sources.raw import read_csv, read_source, source_path
-from lakeport.sources.sinks import refresh_periods, write_table
+from lakeport.sources.sinks import path_exists, read_table, refresh_periods, write_table
 
-__all__ = ["read_csv", "read_source", "source_path", "refresh_periods", "write_table"]
+__all__ = ["read_csv", "read_source", "source_path", "path_exists", "read_table", "refresh_periods", "write_table"]

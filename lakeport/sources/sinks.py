@@ -4,12 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows per output file; keeps hot partitions (one port, one state) from
 # producing a single huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+EMPTY_FLAG = "__empty_"
+
+
+def _flag_empty_text(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Directory names cannot tell empty text from NULL, so a string partition
+    column gets a boolean data column marking empty text; ``read_table``
+    restores it."""
+    text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    flags = {f"{EMPTY_FLAG}{c}": F.col(c) == F.lit("") for c in partition_by if c in text}
+    return df.withColumns(flags) if flags else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = None,
                 mode: str = "errorifexists", sort_within: Sequence[str] = None) -> None:
     """Write a table as Parquet, optionally one directory per partition value.
@@ -18,9 +31,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = None,
     adaptive execution can split when one value is hot), so each task writes
     few directories instead of every task writing to every directory.
     ``mode`` is ``errorifexists`` (the default: a second run fails) or
-    ``overwrite``.
+    ``overwrite``. Partition values keep their text: read the table back with
+    ``read_table`` and its declared schema.
     """
-    out = df
+    out = _flag_empty_text(df, partition_by) if partition_by else df
     if partition_by:
         out = out.hint("rebalance", *partition_by)
     if sort_within:
@@ -46,6 +60,29 @@ def refresh_periods(df: DataFrame, path: str, period_cols: Sequence[str],
        .parquet(path))
 
 
-def null_safe_partition_value(c: str):
-    """Partition values that survive a write/read round trip: text kept as is."""
-    return F.col(c)
+def read_table(spark, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table written by ``write_table`` with its declared schema.
+
+    Partition columns take their declared types (codes such as '007' stay
+    text), empty text is restored, and filters on partition columns prune
+    directories."""
+    names = {f.name for f in schema.fields}
+    full = T.StructType(list(schema.fields) + [
+        T.StructField(f"{EMPTY_FLAG}{f.name}", T.BooleanType(), True)
+        for f in schema.fields if isinstance(f.dataType, T.StringType)])
+    raw = spark.read.schema(full).parquet(path)
+    restored = {}
+    for f in schema.fields:
+        flag = f"{EMPTY_FLAG}{f.name}"
+        if isinstance(f.dataType, T.StringType):
+            restored[f.name] = F.when(F.col(f.name).isNull() & F.coalesce(F.col(flag), F.lit(False)),
+                                      F.lit("")).otherwise(F.col(f.name))
+    out = raw.withColumns(restored) if restored else raw
+    return out.select(*[F.col(n) for n in schema.fieldNames() if n in names])
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

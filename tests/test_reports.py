@@ -1,9 +1,19 @@
 import pytest
 
-from lakeport.plans import arrival_reports
+from lakeport.plans import arrival_reports, lake
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = {
+    "airport_table": (lake.airport_table, lake.AIRPORT_TABLE_SQL),
+    "country_table": (lake.country_table, lake.COUNTRY_TABLE_SQL),
+    "region_table": (lake.region_table, lake.REGION_TABLE_SQL),
+    "immigration_table": (lake.immigration_table, lake.IMMIGRATION_TABLE_SQL),
+    "immigration_merge": (lake.immigration_merge, lake.IMMIGRATION_MERGE_SQL),
+    "incremental_refresh": (lake.incremental_refresh, lake.INCREMENTAL_REFRESH_SQL),
+    "arrivals_ingest": (lake.arrivals_ingest, lake.ARRIVALS_INGEST_SQL),
+    "partitioned_fact_readback": (lake.partitioned_fact_readback, lake.PARTITIONED_FACT_READBACK_SQL),
+    "check_primary_key": (lake.check_primary_key, lake.CHECK_PRIMARY_KEY_SQL),
+    "build_lake": (lake.build_lake_job, lake.BUILD_LAKE_SQL),
     "weekly_arrivals": (arrival_reports.weekly_arrivals, arrival_reports.WEEKLY_ARRIVALS_SQL),
     "monthly_arrivals_by_port": (arrival_reports.monthly_arrivals_by_port, arrival_reports.MONTHLY_ARRIVALS_BY_PORT_SQL),
     "arrivals_by_mode_and_purpose": (arrival_reports.arrivals_by_mode_and_purpose, arrival_reports.ARRIVALS_BY_MODE_AND_PURPOSE_SQL),
@@ -23,8 +33,12 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+# Jobs that write one folder per (residency, state) pair run on the smallest tables.
+SMALL_ONLY = {"build_lake", "partitioned_fact_readback"}
+PAIRS = [(n, sf) for n in sorted(CASES) for sf in (["sf0.001"] if n in SMALL_ONLY else ["sf0.01", "odd"])]
+
+
+@pytest.mark.parametrize("name,sf", PAIRS)
 def test_matches_statement(spark, duck, name, sf):
     job, sql = CASES[name]
     folder = sf_dir(sf)
