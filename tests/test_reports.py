@@ -1,9 +1,17 @@
 import pytest
 
-from lakeport.plans import arrival_reports, lake
+from lakeport.plans import arrival_reports, lake, profiling
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = {
+    "missing_profile": (profiling.missing_profile_job, profiling.MISSING_PROFILE_SQL),
+    "distinct_value_counts": (profiling.distinct_value_counts, profiling.DISTINCT_VALUE_COUNTS_SQL),
+    "duplicate_row_count": (profiling.duplicate_row_count, profiling.DUPLICATE_ROW_COUNT_SQL),
+    "table_profile": (profiling.table_profile, profiling.TABLE_PROFILE_SQL),
+    "city_total_consistency": (profiling.city_total_consistency, profiling.CITY_TOTAL_CONSISTENCY_SQL),
+    "airport_coordinate_quality": (profiling.airport_coordinate_quality, profiling.AIRPORT_COORDINATE_QUALITY_SQL),
+    "late_record_report": (profiling.late_record_report, profiling.LATE_RECORD_REPORT_SQL),
+    "correction_history": (profiling.correction_history, profiling.CORRECTION_HISTORY_SQL),
     "airport_table": (lake.airport_table, lake.AIRPORT_TABLE_SQL),
     "country_table": (lake.country_table, lake.COUNTRY_TABLE_SQL),
     "region_table": (lake.region_table, lake.REGION_TABLE_SQL),
