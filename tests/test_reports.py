@@ -1,9 +1,23 @@
 import pytest
 
-from lakeport.plans import arrival_reports, lake, profiling
+from lakeport.plans import arrival_reports, code_lists, lake, profiling
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = {
+    "classify_codes": (code_lists.classify_codes_job, code_lists.CLASSIFY_CODES_SQL),
+    "label_catalog": (code_lists.label_catalog, code_lists.LABEL_CATALOG_SQL),
+    "port_location": (code_lists.port_location, code_lists.PORT_LOCATION_SQL),
+    "collapsed_port_resolution": (code_lists.collapsed_port_resolution, code_lists.COLLAPSED_PORT_RESOLUTION_SQL),
+    "label_edition_diff": (code_lists.label_edition_diff, code_lists.LABEL_EDITION_DIFF_SQL),
+    "code_list_history": (code_lists.code_list_history, code_lists.CODE_LIST_HISTORY_SQL),
+    "arrivals_decoded": (code_lists.arrivals_decoded, code_lists.ARRIVALS_DECODED_SQL),
+    "arrival_state_bucketed": (code_lists.arrival_state_bucketed, code_lists.ARRIVAL_STATE_BUCKETED_SQL),
+    "top_origin_countries": (code_lists.top_origin_countries, code_lists.TOP_ORIGIN_COUNTRIES_SQL),
+    "code_coverage_report": (code_lists.code_coverage_report, code_lists.CODE_COVERAGE_REPORT_SQL),
+    "invalid_code_counts": (code_lists.invalid_code_counts, code_lists.INVALID_CODE_COUNTS_SQL),
+    "residency_country_iso": (code_lists.residency_country_iso, code_lists.RESIDENCY_COUNTRY_ISO_SQL),
+    "arrivals_by_port_state": (code_lists.arrivals_by_port_state, code_lists.ARRIVALS_BY_PORT_STATE_SQL),
+    "arrivals_quarantine": (code_lists.arrivals_quarantine, code_lists.ARRIVALS_QUARANTINE_SQL),
     "missing_profile": (profiling.missing_profile_job, profiling.MISSING_PROFILE_SQL),
     "distinct_value_counts": (profiling.distinct_value_counts, profiling.DISTINCT_VALUE_COUNTS_SQL),
     "duplicate_row_count": (profiling.duplicate_row_count, profiling.DUPLICATE_ROW_COUNT_SQL),
