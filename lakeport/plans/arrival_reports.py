@@ -496,3 +496,155 @@ SELECT residency,
   count(*) AS total
 FROM r GROUP BY residency
 """
+
+
+# ---------------------------------------------------------------------------
+# Fact reports: busiest week, preview, sample, filled strings
+
+
+def busiest_period_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each entry port's busiest ISO week (week-numbering year and week) by
+    fact rows, keeping ties. The per-port window runs on the weekly
+    aggregate, so it holds at most one row per week of the port."""
+    from pyspark.sql import Window
+    f = fact(spark, source_dir).filter(F.col("arrival_date").isNotNull())
+    weekly = f.groupBy("entry_port", F.expr("extract(YEAROFWEEK FROM arrival_date)").cast("int").alias("week_year"),
+                       F.weekofyear("arrival_date").alias("week")).agg(F.count(F.lit(1)).alias("arrivals"))
+    w = Window.partitionBy("entry_port")
+    return (weekly.withColumn("_top", F.max("arrivals").over(w)).filter(F.col("arrivals") == F.col("_top"))
+            .drop("_top"))
+
+
+BUSIEST_PERIOD_BY_PORT_SQL = f"""
+WITH fact AS ({FACT_SQL}),
+w AS (SELECT entry_port, CAST(isoyear(arrival_date) AS INTEGER) AS week_year, CAST(weekofyear(arrival_date) AS INTEGER) AS week,
+             count(*) AS arrivals FROM fact WHERE arrival_date IS NOT NULL GROUP BY ALL)
+SELECT * FROM w QUALIFY arrivals = max(arrivals) OVER (PARTITION BY entry_port)
+"""
+
+PREVIEW_ORDER = ["immi_id", "arrival_date", "departure_date"]
+
+
+def arrivals_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
+    """The first n fact rows in a repeatable order (immi_id, arrival date,
+    departure date, then the other columns; NULLs first), as a top-k."""
+    from lakeport.operators.transform import preview
+    return preview(fact(spark, source_dir), n, PREVIEW_ORDER)
+
+
+def _preview_sql():
+    from lakeport.schemas import IMMIGRATION_COLUMNS
+    order = PREVIEW_ORDER + [c for c in IMMIGRATION_COLUMNS if c not in PREVIEW_ORDER]
+    return f"SELECT * FROM ({FACT_SQL}) ORDER BY {', '.join(c + ' ASC NULLS FIRST' for c in order)} LIMIT 20"
+
+
+ARRIVALS_PREVIEW_SQL = _preview_sql()
+
+
+def arrivals_sample(spark: SparkSession, source_dir: str, fraction: float = 0.05, seed: int = 7) -> DataFrame:
+    """Bernoulli sample of the fact: each row kept independently with
+    probability ``fraction`` (repeatable for a given seed)."""
+    from lakeport.operators.transform import sample
+    return sample(fact(spark, source_dir), fraction, seed=seed)
+
+
+def arrivals_fill_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw records with every missing text value replaced by 'NA'; numbers untouched."""
+    from lakeport.operators.transform import fill_missing
+    return fill_missing(read_source(spark, source_dir, "arrivals"), "NA")
+
+
+def _fill_sql():
+    from lakeport.schemas import ARRIVALS
+    cols = [f'coalesce("{f.name}", \'NA\') AS "{f.name}"' if f.dataType.simpleString() == "string" else f'"{f.name}"'
+            for f in ARRIVALS.fields]
+    return f"SELECT {', '.join(cols)} FROM arrivals"
+
+
+ARRIVALS_FILL_STRINGS_SQL = _fill_sql()
+
+
+# ---------------------------------------------------------------------------
+# Approximate reports: mergeable sketches, one pass, skew-safe
+
+
+def approx_distinct_flights_by_port(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct (carrier, flight number) pairs per entry port over
+    current records (HyperLogLog++ with relative standard deviation ``rsd``;
+    near exact for small counts)."""
+    cur = current(spark, source_dir, ["i94port", "airline", "fltno"])
+    ok = cur.filter(F.col("i94port").isNotNull() & F.col("airline").isNotNull() & F.col("fltno").isNotNull())
+    return ok.groupBy(F.col("i94port").alias("entry_port")).agg(
+        F.approx_count_distinct(F.struct("airline", "fltno"), rsd).alias("flights_estimate"))
+
+
+def approx_stay_quantiles_by_port(spark: SparkSession, source_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per entry port: exact number of non-negative stays and approximate
+    median and 90th percentile (Greenwald-Khanna summaries, rank error at
+    most 1/accuracy; the returned values are observed stays)."""
+    cur = current(spark, source_dir, ["i94port", "arrdate", "depdate"])
+    stays = (cur.select(F.col("i94port").alias("entry_port"), _stay_days().alias("stay"))
+             .filter(F.col("entry_port").isNotNull() & (F.col("stay") >= 0)))
+    q = F.percentile_approx("stay", [0.5, 0.9], accuracy)
+    return stays.groupBy("entry_port").agg(F.count(F.lit(1)).alias("n_stays"), q.alias("_q")).select(
+        "entry_port", "n_stays", F.col("_q")[0].cast("int").alias("p50_days"), F.col("_q")[1].cast("int").alias("p90_days"))
+
+
+def approx_top_carriers(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Carriers with at least ``min_share`` of current records. Counts come
+    from one aggregate whose partial step folds each carrier map-side (so
+    the counts are exact, well inside the allowed error); the total joins as
+    a one-row broadcast."""
+    cur = current(spark, source_dir, ["airline"])
+    per = cur.groupBy("airline").agg(F.count(F.lit(1)).alias("arrivals_estimate"))
+    with_total = _with_total(per, "arrivals_estimate", "_n")
+    return (with_total.filter(F.col("airline").isNotNull())
+            .withColumn("share", F.col("arrivals_estimate") / F.col("_n"))
+            .filter(F.col("share") >= min_share).drop("_n"))
+
+
+# ---------------------------------------------------------------------------
+# Forecast
+
+
+def weekly_port_counts(cur: DataFrame) -> DataFrame:
+    """Current records per port and ISO week (identified by its Monday)."""
+    d = _day("arrdate")
+    return (cur.select(F.col("i94port").alias("entry_port"), d.alias("_d"))
+            .filter(F.col("entry_port").isNotNull() & F.col("_d").isNotNull())
+            .groupBy("entry_port", _week_start("_d").alias("week_start")).agg(F.count(F.lit(1)).alias("arrivals")))
+
+
+def forecast_weekly(weekly: DataFrame, history_weeks: int = 52, horizon: int = 4) -> DataFrame:
+    """Least-squares trend per port over the ``history_weeks`` weeks ending at
+    the last week in the data (weeks without arrivals count as zero), then
+    ``horizon`` weeks ahead; negative forecasts are floored at zero.
+
+    Zero weeks add nothing to the sums of y and t*y, and the sums of t and t^2
+    over the full window are closed-form, so no port-by-week grid is built:
+    the fit is a single aggregate per port."""
+    last = weekly.agg(F.max("week_start").alias("_last"))
+    w = weekly.withColumn("_one", F.lit(1)).join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
+    t = (F.datediff("week_start", "_last") / 7 + (history_weeks - 1)).cast("int")
+    hist = w.withColumn("t", t).filter(F.col("t") >= 0)
+    n = float(history_weeks)
+    st = n * (n - 1) / 2
+    stt = (n - 1) * n * (2 * n - 1) / 6
+    sums = hist.groupBy("entry_port").agg(
+        F.sum("arrivals").alias("sy"), F.sum(F.col("t") * F.col("arrivals")).alias("sty"),
+        F.first("_last").alias("_last"))
+    slope = (F.lit(n) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(n * stt - st * st)
+    level = (F.col("sy") - slope * F.lit(st)) / F.lit(n)
+    fit = sums.select("entry_port", "_last", slope.alias("slope"), level.alias("intercept"))
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    y = F.col("intercept") + F.col("slope") * (F.lit(history_weeks - 1) + F.col("h"))
+    return ahead.select("entry_port", F.date_add("_last", F.col("h") * 7).alias("week_start"),
+                        F.col("h").alias("weeks_ahead"), F.greatest(y, F.lit(0.0)).alias("forecast_arrivals"),
+                        "slope")
+
+
+def arrival_volume_forecast(spark: SparkSession, source_dir: str, history_weeks: int = 52, horizon: int = 4) -> DataFrame:
+    """Weekly arrivals per entry port forecast ``horizon`` weeks past the last
+    week of current records, from a linear trend over the past year."""
+    cur = current(spark, source_dir, ["i94port", "arrdate"])
+    return forecast_weekly(weekly_port_counts(cur), history_weeks, horizon)

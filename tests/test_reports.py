@@ -1,9 +1,17 @@
 import pytest
 
-from lakeport.plans import arrival_reports, code_lists, lake, profiling
+from lakeport.plans import arrival_reports, code_lists, demographics, lake, profiling
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = {
+    "busiest_period_by_port": (arrival_reports.busiest_period_by_port, arrival_reports.BUSIEST_PERIOD_BY_PORT_SQL),
+    "arrivals_preview": (arrival_reports.arrivals_preview, arrival_reports.ARRIVALS_PREVIEW_SQL),
+    "arrivals_fill_strings": (arrival_reports.arrivals_fill_strings, arrival_reports.ARRIVALS_FILL_STRINGS_SQL),
+    "arrivals_vs_demographics": (demographics.arrivals_vs_demographics, demographics.ARRIVALS_VS_DEMOGRAPHICS_SQL),
+    "airline_origin_by_state": (demographics.airline_origin_by_state, demographics.AIRLINE_ORIGIN_BY_STATE_SQL),
+    "state_demographics_rollup": (demographics.state_demographics_rollup, demographics.STATE_DEMOGRAPHICS_ROLLUP_SQL),
+    "race_share_by_state": (demographics.race_share_by_state, demographics.RACE_SHARE_BY_STATE_SQL),
+    "airports_per_state": (demographics.airports_per_state, demographics.AIRPORTS_PER_STATE_SQL),
     "classify_codes": (code_lists.classify_codes_job, code_lists.CLASSIFY_CODES_SQL),
     "label_catalog": (code_lists.label_catalog, code_lists.LABEL_CATALOG_SQL),
     "port_location": (code_lists.port_location, code_lists.PORT_LOCATION_SQL),
