@@ -16,7 +16,6 @@ from lakeport.plans.arrival_reports import PURPOSE_LABELS, _label
 from lakeport.plans.tables import build_arrivals
 from lakeport.session import new_work_dir
 from lakeport.sources.raw import read_source
-from lakeport.sources.sinks import path_exists
 
 
 def catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,20 +144,20 @@ HISTORY_SCHEMA = ("format_name string, code string, first_edition string, last_e
 
 def code_list_history_build(spark: SparkSession, files: DataFrame, store: str) -> DataFrame:
     """Apply every edition, in file-name order, to the stored history at
-    ``store`` (one committed snapshot per applied edition)."""
+    ``store`` (one committed snapshot per applied edition; editions already
+    applied change nothing)."""
+    from lakeport.sources.snapshots import commit, latest_snapshot, new_snapshot
     cat = extract_labels(files).select("source", "format_name", "code", "label")
     names = [r[0] for r in files.select("file_name").distinct().orderBy("file_name").collect()]
-    n = 0
-    while path_exists(spark, f"{store}/snapshot={n}/_SUCCESS"):
-        n += 1
-    history = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{store}/snapshot={n - 1}") if n
+    snap = latest_snapshot(spark, store)
+    history = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{snap}/history") if snap
                else spark.createDataFrame([], HISTORY_SCHEMA))
     for name in names:
         entries = cat.filter(F.col("source") == name).drop("source")
-        history = merge_edition(history, entries, name)
-        history.write.mode("overwrite").parquet(f"{store}/snapshot={n}")
-        history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{store}/snapshot={n}")
-        n += 1
+        snap = new_snapshot(spark, store)
+        merge_edition(history, entries, name).write.parquet(f"{snap}/history")
+        commit(spark, snap)
+        history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{snap}/history")
     return history
 
 

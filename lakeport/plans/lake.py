@@ -21,6 +21,7 @@ from lakeport.plans.tables import (
 from lakeport.session import new_work_dir
 from lakeport.sources.raw import read_source
 from lakeport.sources.sinks import path_exists, read_table, refresh_periods, write_table
+from lakeport.sources.snapshots import commit, latest_snapshot, new_snapshot
 
 
 # ---------------------------------------------------------------------------
@@ -85,26 +86,13 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
         "immi_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def _snapshots(spark: SparkSession, store: str) -> list:
-    """Committed snapshot numbers of a merged store, oldest first."""
-    found, n = [], 0
-    while path_exists(spark, f"{store}/snapshot={n}"):
-        if path_exists(spark, f"{store}/snapshot={n}/_SUCCESS"):
-            found.append(n)
-        n += 1
-    return found
-
-
 def read_merged(spark: SparkSession, store: str, with_versions: bool = False) -> DataFrame:
     """The latest committed snapshot of a merged fact store (empty if none)."""
     from pyspark.sql import types as T
     full = T.StructType([T.StructField("_file_year", T.DoubleType()), T.StructField("_file_month", T.DoubleType()),
                          T.StructField("_filed", T.StringType())] + list(schemas.IMMIGRATION.fields))
-    snaps = _snapshots(spark, store)
-    if not snaps:
-        df = spark.createDataFrame([], full)
-    else:
-        df = spark.read.schema(full).parquet(f"{store}/snapshot={snaps[-1]}")
+    snap = latest_snapshot(spark, store)
+    df = spark.read.schema(full).parquet(f"{snap}/fact") if snap else spark.createDataFrame([], full)
     return df if with_versions else df.select(*schemas.IMMIGRATION_COLUMNS)
 
 
@@ -112,24 +100,20 @@ def merge_into_fact(spark: SparkSession, store: str, raw_batch: DataFrame) -> Da
     """Upsert a batch of raw monthly records into the merged fact at ``store``.
 
     New records are inserted and older versions replaced. The merge writes a
-    new snapshot folder; a snapshot counts only once Spark has committed it
-    (``_SUCCESS``), so a stopped merge leaves the previous snapshot current
-    and can simply be rerun. The key is checked on the merged rows (cut from
-    their lineage by a checkpoint in the shared folder) before the commit;
-    a failed check writes nothing. Returns the summary of the checks."""
+    new snapshot that counts only once committed, so a stopped merge leaves
+    the previous snapshot current and can simply be rerun. The key is checked
+    on the merged rows (cut from their lineage by a checkpoint in the shared
+    folder) before the commit; a failed check commits nothing. Returns the
+    check report."""
     current = read_merged(spark, store, with_versions=True)
     merged = merge_latest(current.unionByName(versioned_arrivals(raw_batch))).checkpoint()
     report = check_key(merged, ["immi_id"]).unionByName(check_not_empty(merged)).collect()
     failed = [r for r in report if not r["passed"]]
     if failed:
         raise CheckFailed(f"merge rejected: {[r.asDict() for r in failed]}")
-    snaps = _snapshots(spark, store)
-    nxt = 0
-    while path_exists(spark, f"{store}/snapshot={nxt}"):
-        nxt += 1
-    if snaps and nxt <= snaps[-1]:
-        nxt = snaps[-1] + 1
-    write_table(merged, f"{store}/snapshot={nxt}", mode="errorifexists")
+    snap = new_snapshot(spark, store)
+    write_table(merged, f"{snap}/fact", mode="errorifexists")
+    commit(spark, snap)
     return spark.createDataFrame(report)
 
 
