@@ -1,0 +1,77 @@
+"""Ingest of binary SAS data files (``.sas7bdat``), one monthly file per task.
+
+File paths are listed with Spark's ``binaryFile`` source (without loading the
+bytes), and each executor decodes its files in bounded chunks with pandas'
+SAS reader inside ``mapInPandas``, emitting rows with the declared schema.
+Columns are matched by name, case-insensitively; a declared column missing
+from a file is NULL. SAS has one kind of missing number and pads text with
+spaces, so missing numbers arrive as NULL and blank text as NULL.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from lakeport import schemas
+
+
+def _decoder(schema_json: str, chunk_rows: int):
+    """Per-partition function decoding the files named in its ``path`` rows."""
+
+    def decode(batches):
+        import json
+
+        import pandas as pd
+
+        fields = json.loads(schema_json)["fields"]
+
+        def open_path(p):
+            if p.startswith("file:"):
+                local = p[5:]
+                while local.startswith("//"):
+                    local = local[1:]
+                return open(local, "rb")
+            from pyarrow import fs as pafs
+            filesystem, rel = pafs.FileSystem.from_uri(p)
+            return filesystem.open_input_file(rel)
+
+        def conform(chunk):
+            lower = {c.lower(): c for c in chunk.columns}
+            out = {}
+            for f in fields:
+                src = lower.get(f["name"].lower())
+                if src is None:
+                    out[f["name"]] = pd.Series([None] * len(chunk), dtype=object)
+                elif f["type"] == "double":
+                    out[f["name"]] = pd.to_numeric(chunk[src], errors="coerce").astype("float64").reset_index(drop=True)
+                else:
+                    col = chunk[src]
+                    if col.dtype == object:
+                        col = col.map(lambda v: v.decode("utf-8", "replace") if isinstance(v, bytes) else v)
+                    out[f["name"]] = col.astype(object).where(col.notna(), None).reset_index(drop=True)
+            return pd.DataFrame(out)
+
+        for pdf in batches:
+            for p in pdf["path"]:
+                with open_path(p) as fh:
+                    reader = pd.read_sas(fh, format="sas7bdat", chunksize=chunk_rows, encoding="infer")
+                    try:
+                        for chunk in reader:
+                            yield conform(chunk)
+                    finally:
+                        reader.close()
+
+    return decode
+
+
+def read_sas(spark: SparkSession, path, schema: T.StructType = schemas.ARRIVALS,
+             chunk_rows: int = 100_000, glob: str = "*.sas7bdat") -> DataFrame:
+    """Decode every SAS data file under ``path`` (a folder, or a list of
+    folders or files) into one DataFrame with ``schema``.
+
+    Files are unsplittable, so each is decoded by one task, streaming
+    ``chunk_rows`` rows at a time; memory per task does not grow with the
+    file. Parallelism is one task per file (Spark groups small files)."""
+    paths = [path] if isinstance(path, str) else list(path)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(paths).select("path"))
+    return files.mapInPandas(_decoder(schema.json(), chunk_rows), schema)
