@@ -52,6 +52,8 @@ def resolve_collapsed(classified: DataFrame, max_steps: int = None) -> DataFrame
     unfinished chains reaches the driver. A chain ends at a port that is not
     collapsed, at a NULL or unlisted successor, or when a port repeats (a
     cycle: final port NULL, hops = distinct ports visited)."""
+    from lakeport.session import shared_dir
+    shared_dir(classified.sparkSession)
     ports = classified.filter(F.col("format_name") == PORT_LIST).select(
         F.col("source").alias("_src"), F.col("code").alias("_code"), F.col("status").alias("_status"),
         F.col("successor").alias("_next")).dropDuplicates(["_src", "_code"])

@@ -18,7 +18,7 @@ from lakeport.plans.tables import (
     arrival_columns, build_airports, build_arrivals, build_cities, build_countries, build_dates,
     build_demographics, build_regions, conform_arrivals,
 )
-from lakeport.session import new_work_dir
+from lakeport.session import new_work_dir, shared_dir
 from lakeport.sources.raw import read_source
 from lakeport.sources.sinks import path_exists, read_table, refresh_periods, write_table
 from lakeport.sources.snapshots import commit, latest_snapshot, new_snapshot
@@ -105,6 +105,7 @@ def merge_into_fact(spark: SparkSession, store: str, raw_batch: DataFrame) -> Da
     on the merged rows (cut from their lineage by a checkpoint in the shared
     folder) before the commit; a failed check commits nothing. Returns the
     check report."""
+    shared_dir(spark)
     current = read_merged(spark, store, with_versions=True)
     merged = merge_latest(current.unionByName(versioned_arrivals(raw_batch))).checkpoint()
     report = check_key(merged, ["immi_id"]).unionByName(check_not_empty(merged)).collect()

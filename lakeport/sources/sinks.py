@@ -64,21 +64,19 @@ def read_table(spark, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by ``write_table`` with its declared schema.
 
     Partition columns take their declared types (codes such as '007' stay
-    text), empty text is restored, and filters on partition columns prune
-    directories."""
-    names = {f.name for f in schema.fields}
-    full = T.StructType(list(schema.fields) + [
-        T.StructField(f"{EMPTY_FLAG}{f.name}", T.BooleanType(), True)
-        for f in schema.fields if isinstance(f.dataType, T.StringType)])
-    raw = spark.read.schema(full).parquet(path)
-    restored = {}
-    for f in schema.fields:
-        flag = f"{EMPTY_FLAG}{f.name}"
-        if isinstance(f.dataType, T.StringType):
-            restored[f.name] = F.when(F.col(f.name).isNull() & F.coalesce(F.col(flag), F.lit(False)),
-                                      F.lit("")).otherwise(F.col(f.name))
-    out = raw.withColumns(restored) if restored else raw
-    return out.select(*[F.col(n) for n in schema.fieldNames() if n in names])
+    text) and filters on them prune directories. Empty text in a partition
+    column, which lands in the same directory as NULL, comes back as empty
+    text: those rows are read in a separate union branch, so a filter on the
+    column still reaches the directory listing in the main branch."""
+    flagged = [c[len(EMPTY_FLAG):] for c in spark.read.parquet(path).columns if c.startswith(EMPTY_FLAG)]
+    flagged = [c for c in flagged if c in schema.fieldNames()]
+    full = T.StructType(list(schema.fields) + [T.StructField(f"{EMPTY_FLAG}{c}", T.BooleanType(), True)
+                                               for c in flagged])
+    df = spark.read.schema(full).parquet(path)
+    for c in flagged:
+        empty = F.col(c).isNull() & F.coalesce(F.col(f"{EMPTY_FLAG}{c}"), F.lit(False))
+        df = df.filter(~empty).unionByName(df.filter(empty).withColumn(c, F.lit("")))
+    return df.select(*schema.fieldNames())
 
 
 def path_exists(spark, path: str) -> bool:

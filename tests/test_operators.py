@@ -133,7 +133,8 @@ def test_partition_values_round_trip(spark):
     assert sorted(map(tuple, back.collect())) == [(1, None), (2, ""), (3, "007"), (4, " RL"), (5, "  ")]
     pruned = back.filter(F.col("s") == "007")
     assert [tuple(r) for r in pruned.collect()] == [(3, "007")]
-    assert "PartitionFilters: [isnotnull(s" in pruned._jdf.queryExecution().executedPlan().toString()
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(s" in plan and "= 007)" in plan
 
 
 def test_period_refresh_replaces_one_month(spark):
