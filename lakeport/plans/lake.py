@@ -165,34 +165,37 @@ def build_lake(spark: SparkSession, sources: dict, output: str, mode: str = "err
 
     ``sources`` maps raw table names to DataFrames. No table is written unless
     every check passes, and with ``mode='errorifexists'`` the job fails before
-    any work if an output table already exists. Each built table is cut from
-    its lineage by a checkpoint in the shared folder, so the checks and the
-    write read the same rows once. Returns one summary row per table."""
+    any work if an output table already exists. The fact keeps the latest
+    version of each record (so its key holds over many monthly files). Each
+    built table is cut from its lineage by a checkpoint in the shared folder,
+    so the checks (all in one job) and the write read the same rows. Returns
+    one summary row per table."""
     targets = {name: f"{output.rstrip('/')}/{name}_table.parquet" for name, _, _ in LAKE_KEYS}
     if mode == "errorifexists":
         existing = [p for p in targets.values() if path_exists(spark, p)]
         if existing:
             raise FileExistsError(f"output exists: {existing}; pass mode='overwrite' to replace it")
-    store = new_work_dir(spark, "lake_fact")
-    merge_into_fact(spark, store, sources["arrivals"])
+    shared_dir(spark)
     built = {
         "airport": build_airports(sources["airport_codes"]),
         "country": build_countries(sources["country_codes"]),
         "region": build_regions(sources["subdivisions"]),
         "demographics": build_demographics(sources["city_demographics"]),
-        "immigration": read_merged(spark, store),
+        "immigration": merge_latest(versioned_arrivals(sources["arrivals"])).select(*schemas.IMMIGRATION_COLUMNS),
         "date": build_dates(spark),
     }
-    built = {k: (v if k == "immigration" else v.checkpoint()) for k, v in built.items()}
-    summary, failed = [], []
+    built = {k: v.checkpoint() for k, v in built.items()}
+    reports = None
     for name, key, _ in LAKE_KEYS:
-        rows = check_key(built[name], [key]).unionByName(check_not_empty(built[name])).collect()
-        n_rows = next(r["n_rows"] for r in rows if r["check_name"] == "not_null")
-        bad = [r.asDict() for r in rows if not r["passed"]]
-        failed += [dict(b, table_name=name) for b in bad]
-        summary.append((name, int(n_rows), key, not bad))
+        r = (check_key(built[name], [key]).unionByName(check_not_empty(built[name]))
+             .withColumn("table_name", F.lit(name)))
+        reports = r if reports is None else reports.unionByName(r)
+    rows = reports.collect()
+    failed = [r.asDict() for r in rows if not r["passed"]]
     if failed:
         raise CheckFailed(f"lake not written, checks failed: {failed}")
+    summary = [(name, int(next(r["n_rows"] for r in rows if r["table_name"] == name and r["check_name"] == "not_null")),
+                key, True) for name, key, _ in LAKE_KEYS]
     for name, _, parts in LAKE_KEYS:
         write_table(built[name], targets[name], partition_by=list(parts) or None, mode=mode)
     return spark.createDataFrame(summary, "table_name string, n_rows bigint, key_column string, passed boolean")
