@@ -197,11 +197,12 @@ def overstay_records(spark: SparkSession, source_dir: str, as_of: str = "2016-12
     """Current records that left after their admitted-until date, or had not
     left by ``as_of`` although that date had passed."""
     from lakeport.functions.dates import parse_text_date
+    from lakeport.functions.values import whole_long
     cur = current(spark, source_dir, OVERSTAY_COLS)
     until = parse_text_date("dtaddto", "MMddyyyy")
     dep = _day("depdate")
     asof = F.lit(as_of).cast("date")
-    rows = cur.select(F.col("cicid").cast("bigint").alias("immi_id"), F.col("visatype").alias("visa_type"),
+    rows = cur.select(whole_long("cicid").alias("immi_id"), F.col("visatype").alias("visa_type"),
                       until.alias("admitted_until"), dep.alias("departure_date"))
     listed = rows.filter(F.col("admitted_until").isNotNull() & (
         (F.col("departure_date") > F.col("admitted_until"))

@@ -5,7 +5,7 @@ coded columns through the current edition's lists."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeport.functions.values import is_missing, strip_ws, whole_int
+from lakeport.functions.values import is_missing, strip_ws, whole_int, whole_long
 from lakeport.operators import codes
 from lakeport.operators.codes import (
     COUNTRY_LIST, MODE_LIST, PORT_LIST, STATE_LIST, bucket_unknown, classify_codes, code_list, decode,
@@ -223,18 +223,18 @@ CODED_FIELDS = [
 def coded_values(cur: DataFrame) -> DataFrame:
     """Current records as ``(field, format_name, code, records)``: each coded
     field's value as list text (whole numbers for numeric codes, outer white
-    space removed from ports), counted per value before any join."""
+    space removed from ports), unpivoted in one pass and counted per value
+    before any join."""
     def text(field, column):
         if field in ("citizenship", "residency", "mode"):
             return F.when(~is_missing(column), whole_number_text(column))
         if field == "port":
             return strip_ws(column)
         return F.col(column)
-    stacked = None
-    for field, column, fmt in CODED_FIELDS:
-        part = cur.select(F.lit(field).alias("field"), F.lit(fmt).alias("format_name"),
-                          text(field, column).alias("code"))
-        stacked = part if stacked is None else stacked.unionByName(part)
+    pairs = F.array(*[F.struct(F.lit(field).alias("field"), F.lit(fmt).alias("format_name"),
+                               text(field, column).alias("code"))
+                      for field, column, fmt in CODED_FIELDS])
+    stacked = cur.select(F.inline(pairs))
     return (stacked.filter(F.col("code").isNotNull()).groupBy("field", "format_name", "code")
             .agg(F.count(F.lit(1)).alias("records")))
 
@@ -327,7 +327,13 @@ def split_quarantine(spark: SparkSession, source_dir: str) -> tuple:
             .withColumn("_state_ok", F.col("_s").isNotNull()).withColumn("_port_ok", F.col("_p").isNotNull()))
     broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in quarantine_rules()]),
                       lambda x: x.isNotNull())
-    flagged = j.withColumn("_rules", broken).withColumn("immi_id", whole_int("cicid").cast("bigint"))
+    flagged = j.withColumn("_rules", broken).withColumn("immi_id", whole_long("cicid"))
+    # Both outputs come from the same flagged records: cut them from their
+    # lineage once (a checkpoint in the shared folder) instead of computing
+    # the current versions twice.
+    from lakeport.session import shared_dir
+    shared_dir(spark)
+    flagged = flagged.checkpoint()
     clean = flagged.filter(F.size("_rules") == 0).drop("_rules", "_s", "_p", "_state_ok", "_port_ok")
     bad = flagged.select("immi_id", F.explode("_rules").alias("rule"))
     return clean, bad

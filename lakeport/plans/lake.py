@@ -99,21 +99,22 @@ def read_merged(spark: SparkSession, store: str, with_versions: bool = False) ->
 def merge_into_fact(spark: SparkSession, store: str, raw_batch: DataFrame) -> DataFrame:
     """Upsert a batch of raw monthly records into the merged fact at ``store``.
 
-    New records are inserted and older versions replaced. The merge writes a
-    new snapshot that counts only once committed, so a stopped merge leaves
-    the previous snapshot current and can simply be rerun. The key is checked
-    on the merged rows (cut from their lineage by a checkpoint in the shared
-    folder) before the commit; a failed check commits nothing. Returns the
-    check report."""
+    New records are inserted and older versions replaced. The merged rows are
+    written once, as a new snapshot; the key is then checked on the written
+    files (reading only the key column) and the snapshot is committed only if
+    the checks pass. Until then the previous snapshot stays current, so a
+    stopped or rejected merge changes nothing and can simply be rerun.
+    Returns the check report."""
     shared_dir(spark)
     current = read_merged(spark, store, with_versions=True)
-    merged = merge_latest(current.unionByName(versioned_arrivals(raw_batch))).checkpoint()
-    report = check_key(merged, ["immi_id"]).unionByName(check_not_empty(merged)).collect()
-    failed = [r for r in report if not r["passed"]]
-    if failed:
-        raise CheckFailed(f"merge rejected: {[r.asDict() for r in failed]}")
+    merged = merge_latest(current.unionByName(versioned_arrivals(raw_batch)))
     snap = new_snapshot(spark, store)
     write_table(merged, f"{snap}/fact", mode="errorifexists")
+    keys = spark.read.schema("immi_id bigint").parquet(f"{snap}/fact")
+    report = check_key(keys, ["immi_id"]).unionByName(check_not_empty(keys)).collect()
+    failed = [r for r in report if not r["passed"]]
+    if failed:
+        raise CheckFailed(f"merge rejected, snapshot left uncommitted: {[r.asDict() for r in failed]}")
     commit(spark, snap)
     return spark.createDataFrame(report)
 
