@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeport.functions.values import is_missing, strip_ws, whole_int, whole_long
-from lakeport.operators import codes
 from lakeport.operators.codes import (
     COUNTRY_LIST, MODE_LIST, PORT_LIST, STATE_LIST, bucket_unknown, classify_codes, code_list, decode,
     extract_labels, latest_edition, port_locations, whole_number_text,

@@ -7,7 +7,6 @@ the shared folder named by ``spark.checkpoint.dir`` and return what they
 read back.
 """
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -289,8 +288,11 @@ def _whole_sql(c: str) -> str:
 
 
 def _fact_cols_sql() -> str:
-    i = lambda c: _whole_sql(c).format(t="INTEGER")
-    day = lambda c: f"(CASE WHEN isnan({c}) THEN NULL ELSE DATE '1960-01-01' + CAST(floor({c}) AS INTEGER) END)"
+    def i(c):
+        return _whole_sql(c).format(t="INTEGER")
+
+    def day(c):
+        return f"(CASE WHEN isnan({c}) THEN NULL ELSE DATE '1960-01-01' + CAST(floor({c}) AS INTEGER) END)"
     return f"""{_whole_sql('cicid').format(t='BIGINT')} AS immi_id, {i('i94res')} AS residency, i94port AS entry_port,
   {day('arrdate')} AS arrival_date, {i('i94mode')} AS transportation, i94addr AS arrival_state,
   coalesce({day('depdate')}, DATE '1960-01-01') AS departure_date, {i('i94bir')} AS age,

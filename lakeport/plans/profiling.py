@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeport import schemas
 from lakeport.functions.dates import from_epoch_days
-from lakeport.functions.values import parse_decimal, split_at, strip_ws
+from lakeport.functions.values import parse_decimal, split_at
 from lakeport.operators.quality import (
     CheckFailed, check_no_duplicates, distinct_profile, duplicate_count, missing_profile, profile,
 )

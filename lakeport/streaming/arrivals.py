@@ -148,8 +148,8 @@ def weekly_port_windows(stream: DataFrame, delay: str = "21 days") -> DataFrame:
     """Arrival records per port and ISO week (Monday to Monday, UTC) by event
     time. The watermark trails the latest arrival day seen by ``delay``: a
     week is final once the watermark reaches its end, and rows for a final
-    week are dropped as too late (Spark judges late rows by the watermark in
-    force for the previous batch). State holds only weeks not yet final."""
+    week are dropped as too late (Spark tests late rows against the watermark
+    in force for the previous batch). State holds only weeks not yet final."""
     d = from_epoch_days("arrdate")
     ev = stream.select(F.col("i94port").alias("entry_port"),
                        F.timestamp_seconds(F.unix_date(d).cast("bigint") * 86400).alias("event_time"))

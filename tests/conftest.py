@@ -17,8 +17,7 @@ def sf_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_spark():
     session = (SparkSession.builder.master("local[8]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
@@ -29,11 +28,10 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeport-test-"))
-    yield session
+    return session
 
 
-@pytest.fixture(scope="session")
-def duck():
+def make_duck():
     import duckdb
 
     def connect(folder):
@@ -44,6 +42,16 @@ def duck():
     return connect
 
 
+@pytest.fixture(scope="session")
+def spark():
+    yield make_spark()
+
+
+@pytest.fixture(scope="session")
+def duck():
+    return make_duck()
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
