@@ -553,3 +553,47 @@ r AS (SELECT CAST(trunc(cicid) AS BIGINT) AS immi_id, [
   FROM cur LEFT JOIN s ON cur.i94addr = s.code LEFT JOIN p ON regexp_replace(cur.i94port, {_WS}, '', 'g') = p.code)
 SELECT immi_id, rule FROM (SELECT immi_id, unnest(rules) AS rule FROM r) WHERE rule IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------------------
+# Port dimension
+
+
+def port_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per port code of the current edition: label, status, named
+    successor, the port that finally replaces a retired one (with its status
+    and the number of hops), and for valid ports the place and home-country
+    state. Lets the fact's entry ports be read, grouped by state, and
+    retired codes mapped to their live successor in one join."""
+    files = read_source(spark, source_dir, "label_files")
+    cls = latest_edition(classify_codes(extract_labels(files)), files.select("file_name"))
+    ports = cls.filter(F.col("format_name") == PORT_LIST).select(
+        "source", F.col("code").alias("port_code"), "label", "status", "successor")
+    chains = resolve_collapsed(cls)
+    locs = port_locations(cls)
+    out = ports.join(chains, ["source", "port_code"], "left").join(locs, ["source", "port_code"], "left")
+    return out.select("port_code", "label", "status", "successor", "final_port", "final_status", "hops",
+                      "place", "state")
+
+
+PORT_DIMENSION_SQL = f"""
+WITH RECURSIVE {CATALOG_CTE}, {_LOCATIONS_CTE},
+ports AS (SELECT DISTINCT ON (source, code) source, code, label, status, successor FROM current_cat
+          WHERE format_name = '$i94prtl'),
+chain AS (
+  SELECT source, code AS port_code, successor AS cur, [code] AS visited, 1 AS hops FROM ports WHERE status = 'collapsed'
+  UNION ALL
+  SELECT c.source, c.port_code, p.successor, list_append(c.visited, c.cur), c.hops + 1
+  FROM chain c JOIN ports p ON c.source = p.source AND c.cur = p.code
+  WHERE p.status = 'collapsed' AND NOT list_contains(c.visited, c.cur)),
+last AS (SELECT * FROM chain QUALIFY row_number() OVER (PARTITION BY source, port_code ORDER BY hops DESC) = 1),
+res AS (SELECT l.source, l.port_code,
+          CASE WHEN list_contains(l.visited, l.cur) THEN NULL ELSE l.cur END AS final_port,
+          CASE WHEN list_contains(l.visited, l.cur) THEN NULL ELSE p.status END AS final_status,
+          CAST(CASE WHEN list_contains(l.visited, l.cur) THEN len(l.visited) ELSE l.hops END AS INTEGER) AS hops
+        FROM last l LEFT JOIN ports p ON l.source = p.source AND l.cur = p.code)
+SELECT p.code AS port_code, p.label, p.status, p.successor, res.final_port, res.final_status, res.hops,
+       loc.place, loc.state
+FROM ports p LEFT JOIN res ON res.source = p.source AND res.port_code = p.code
+LEFT JOIN locations loc ON loc.source = p.source AND loc.port_code = p.code
+"""

@@ -177,3 +177,31 @@ def build_cities(demographics_raw: DataFrame, subdivisions_raw: DataFrame,
                     F.col("veterans").try_cast(big).alias("veterans"),
                     F.col("foreign_born").try_cast(big).alias("foreign_born"),
                     "avg_household_size"))
+
+
+# DuckDB statement for the city dimension without its generated id (ids are
+# xxhash64 values that DuckDB does not compute).
+CITY_TABLE_NO_ID_SQL = r"""
+WITH num AS (
+  SELECT city, state_code,
+    CASE WHEN regexp_full_match(regexp_replace(median_age, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(median_age, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS median_age,
+    CASE WHEN regexp_full_match(regexp_replace(total_population, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(total_population, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS total_population,
+    CASE WHEN regexp_full_match(regexp_replace(male_population, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(male_population, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS male_population,
+    CASE WHEN regexp_full_match(regexp_replace(female_population, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(female_population, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS female_population,
+    CASE WHEN regexp_full_match(regexp_replace(number_of_veterans, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(number_of_veterans, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS veterans,
+    CASE WHEN regexp_full_match(regexp_replace(foreign_born, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(foreign_born, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS foreign_born,
+    CASE WHEN regexp_full_match(regexp_replace(average_household_size, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(average_household_size, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS avg_household_size
+  FROM city_demographics),
+c AS (SELECT city AS city_name, state_code, max(median_age) AS median_age, max(total_population) AS total_population,
+        max(male_population) AS male_population, max(female_population) AS female_population,
+        max(veterans) AS veterans, max(foreign_born) AS foreign_born, max(avg_household_size) AS avg_household_size
+      FROM num GROUP BY ALL),
+r AS (SELECT DISTINCT subdivision_name AS state_name, string_split(code, '-')[2] AS state_code
+      FROM subdivisions WHERE country_code = 'US'),
+n AS (SELECT state_code, CASE WHEN count(DISTINCT state_name) + max(CASE WHEN state_name IS NULL THEN 1 ELSE 0 END) = 1
+                          THEN max(state_name) END AS state_name FROM r GROUP BY state_code)
+SELECT c.city_name, c.state_code, n.state_name, c.median_age, CAST(trunc(c.total_population) AS BIGINT) AS total_population,
+  CAST(trunc(c.male_population) AS BIGINT) AS male_population, CAST(trunc(c.female_population) AS BIGINT) AS female_population,
+  CAST(trunc(c.veterans) AS BIGINT) AS veterans, CAST(trunc(c.foreign_born) AS BIGINT) AS foreign_born, c.avg_household_size
+FROM c LEFT JOIN n ON c.state_code = n.state_code
+"""

@@ -4,6 +4,7 @@ from lakeport.plans import arrival_reports, code_lists, demographics, lake, prof
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = {
+    "port_dimension": (code_lists.port_dimension, code_lists.PORT_DIMENSION_SQL),
     "busiest_period_by_port": (arrival_reports.busiest_period_by_port, arrival_reports.BUSIEST_PERIOD_BY_PORT_SQL),
     "arrivals_preview": (arrival_reports.arrivals_preview, arrival_reports.ARRIVALS_PREVIEW_SQL),
     "arrivals_fill_strings": (arrival_reports.arrivals_fill_strings, arrival_reports.ARRIVALS_FILL_STRINGS_SQL),
