@@ -220,30 +220,30 @@ CODED_FIELDS = [
 
 
 def coded_values(cur: DataFrame) -> DataFrame:
-    """Current records as ``(field, format_name, code, records)``: each coded
-    field's value as list text (whole numbers for numeric codes, outer white
-    space removed from ports), unpivoted in one pass and counted per value
-    before any join."""
+    """Current records as ``(field, format_name, code, match, records)``:
+    ``code`` is each coded field's value as text (whole numbers for numeric
+    codes, text as stored otherwise) and ``match`` the text looked up in the
+    list (ports without outer white space). Unpivoted in one pass and counted
+    per value before any join."""
     def text(field, column):
         if field in ("citizenship", "residency", "mode"):
             return F.when(~is_missing(column), whole_number_text(column))
-        if field == "port":
-            return strip_ws(column)
         return F.col(column)
     pairs = F.array(*[F.struct(F.lit(field).alias("field"), F.lit(fmt).alias("format_name"),
                                text(field, column).alias("code"))
                       for field, column, fmt in CODED_FIELDS])
     stacked = cur.select(F.inline(pairs))
+    match = F.when(F.col("field") == "port", strip_ws("code")).otherwise(F.col("code"))
     return (stacked.filter(F.col("code").isNotNull()).groupBy("field", "format_name", "code")
-            .agg(F.count(F.lit(1)).alias("records")))
+            .agg(F.count(F.lit(1)).alias("records")).withColumn("match", match))
 
 
 def _coded_with_status(spark, source_dir):
     cur = latest_versions(read_source(spark, source_dir, "arrivals"), [c for _, c, _ in CODED_FIELDS])
     values = coded_values(cur)
     lists = (current_catalog(spark, source_dir).groupBy("format_name", "code")
-             .agg(F.max("status").alias("status")))
-    return values.join(lists, ["format_name", "code"], "left")
+             .agg(F.max("status").alias("status")).withColumnRenamed("code", "match"))
+    return values.join(lists, ["format_name", "match"], "left")
 
 
 def code_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -500,10 +500,11 @@ _CODED_CTE = f"""
 v AS (
   SELECT 'citizenship' AS field, 'i94cntyl' AS format_name, CAST(CAST(trunc(i94cit) AS BIGINT) AS VARCHAR) AS code FROM cur WHERE NOT isnan(i94cit)
   UNION ALL SELECT 'residency', 'i94cntyl', CAST(CAST(trunc(i94res) AS BIGINT) AS VARCHAR) FROM cur WHERE NOT isnan(i94res)
-  UNION ALL SELECT 'port', '$i94prtl', regexp_replace(i94port, {_WS}, '', 'g') FROM cur WHERE i94port IS NOT NULL
+  UNION ALL SELECT 'port', '$i94prtl', i94port FROM cur WHERE i94port IS NOT NULL
   UNION ALL SELECT 'mode', 'i94model', CAST(CAST(trunc(i94mode) AS BIGINT) AS VARCHAR) FROM cur WHERE NOT isnan(i94mode)
   UNION ALL SELECT 'state', 'i94addrl', i94addr FROM cur WHERE i94addr IS NOT NULL),
-vs AS (SELECT v.field, v.code, st.status FROM v LEFT JOIN st ON v.format_name = st.format_name AND v.code = st.code)"""
+vs AS (SELECT v.field, v.code, st.status FROM v LEFT JOIN st ON v.format_name = st.format_name
+       AND (CASE WHEN v.field = 'port' THEN regexp_replace(v.code, {_WS}, '', 'g') ELSE v.code END) = st.code)"""
 
 CODE_COVERAGE_REPORT_SQL = f"""
 WITH {CATALOG_CTE}, {_lists_cte()}, {_CODED_CTE}
