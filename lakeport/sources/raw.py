@@ -26,3 +26,9 @@ def read_csv(spark: SparkSession, path, schema: T.StructType = None, sep: str =
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)
+
+
+def register_views(tables: dict) -> None:
+    """Name DataFrames as session views so they can be queried with ``spark.sql``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
