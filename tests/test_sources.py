@@ -44,3 +44,14 @@ def test_keyed_sample_is_independent_of_partitioning(spark):
     a = {r.id for r in transform.sample(df, 0.1, key=["k"]).collect()}
     b = {r.id for r in transform.sample(df.repartition(13), 0.1, key=["k"]).collect()}
     assert a == b and 250 < len(a) < 550
+
+
+def test_command_line_runs_a_job(spark):
+    import os
+    from lakeport.__main__ import JOBS, main
+    from tests.conftest import sf_dir
+    assert "weekly_arrivals" in JOBS and main(["list"]) == 0
+    out = new_work_dir(spark, "cli") + "/weekly"
+    assert main(["run", "weekly_arrivals", "--source", sf_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert os.path.isdir(out.replace("file:", ""))
