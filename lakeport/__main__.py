@@ -71,6 +71,8 @@ JOBS = {
     "arrivals_by_port_state": code_lists.arrivals_by_port_state,
     "arrivals_quarantine": code_lists.arrivals_quarantine,
     "port_dimension": code_lists.port_dimension,
+    "arrivals_by_state_and_month": code_lists.arrivals_by_state_and_month,
+    "overstay_rate_by_country": arrival_reports.overstay_rate_by_country,
     "airport_table": lake.airport_table,
     "country_table": lake.country_table,
     "region_table": lake.region_table,

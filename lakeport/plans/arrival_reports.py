@@ -649,3 +649,40 @@ def arrival_volume_forecast(spark: SparkSession, source_dir: str, history_weeks:
     week of current records, from a linear trend over the past year."""
     cur = current(spark, source_dir, ["i94port", "arrdate"])
     return forecast_weekly(weekly_port_counts(cur), history_weeks, horizon)
+
+
+OVERSTAY_RATE_COLS = ["i94res", "dtaddto", "depdate"]
+
+
+def overstay_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country of residence: current records that departed, how many of
+    those carry a real admitted-until date, how many left after it, and the
+    overstay rate among them (NULL when none carry a date)."""
+    from lakeport.functions.dates import parse_text_date
+    from lakeport.functions.values import is_missing, whole_int
+    cur = current(spark, source_dir, OVERSTAY_RATE_COLS)
+    until = parse_text_date("dtaddto", "MMddyyyy")
+    departed = ~is_missing("depdate")
+    dated = departed & until.isNotNull()
+    over = dated & (_day("depdate") > until)
+    g = cur.groupBy(whole_int("i94res").alias("residency")).agg(
+        F.count_if(departed).alias("departed"), F.count_if(dated).alias("with_admitted_until"),
+        F.count_if(over).alias("overstayed"))
+    rate = F.when(F.col("with_admitted_until") > 0, F.col("overstayed") / F.col("with_admitted_until"))
+    return g.withColumn("overstay_rate", rate)
+
+
+OVERSTAY_RATE_BY_COUNTRY_SQL = f"""
+WITH {_current_sql(OVERSTAY_RATE_COLS)},
+r AS (SELECT {_int_sql('i94res')} AS residency,
+        depdate IS NOT NULL AND NOT isnan(depdate) AS departed,
+        CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS until,
+        {_day_sql('depdate')} AS dep FROM cur)
+SELECT residency, count(*) FILTER (WHERE departed) AS departed,
+  count(*) FILTER (WHERE departed AND until IS NOT NULL) AS with_admitted_until,
+  count(*) FILTER (WHERE departed AND until IS NOT NULL AND dep > until) AS overstayed,
+  CASE WHEN count(*) FILTER (WHERE departed AND until IS NOT NULL) > 0
+       THEN (count(*) FILTER (WHERE departed AND until IS NOT NULL AND dep > until))::DOUBLE
+            / count(*) FILTER (WHERE departed AND until IS NOT NULL) END AS overstay_rate
+FROM r GROUP BY residency
+"""

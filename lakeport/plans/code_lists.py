@@ -598,3 +598,50 @@ SELECT p.code AS port_code, p.label, p.status, p.successor, res.final_port, res.
 FROM ports p LEFT JOIN res ON res.source = p.source AND res.port_code = p.code
 LEFT JOIN locations loc ON loc.source = p.source AND loc.port_code = p.code
 """
+
+
+# ---------------------------------------------------------------------------
+# Destination states over time
+
+
+def arrivals_by_state_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current records per destination state and arrival month, states outside
+    the current state list bucketed to '99' (missing states stay missing),
+    beside the state's city population (each city counted once; NULL when
+    the state has no demographics). Records are counted per raw state and
+    month before the small state list and population are joined."""
+    from lakeport.functions.dates import from_epoch_days
+    from lakeport.plans.demographics import state_city_population
+    from lakeport.plans.tables import build_demographics
+    cur = latest_versions(read_source(spark, source_dir, "arrivals"), ["i94addr", "arrdate"])
+    d = from_epoch_days("arrdate")
+    per_raw = cur.groupBy(F.col("i94addr").alias("arrival_state"), F.year(d).alias("year"),
+                          F.month(d).alias("month")).agg(F.count(F.lit(1)).alias("arrivals"))
+    states = code_list(current_catalog(spark, source_dir), STATE_LIST)
+    bucketed = bucket_unknown(per_raw, "arrival_state", states)
+    per_state = bucketed.groupBy("arrival_state", "year", "month").agg(F.sum("arrivals").alias("arrivals"))
+    pop = state_city_population(build_demographics(read_source(spark, source_dir, "city_demographics")))
+    j = per_state.join(pop.select(F.col("state_code").alias("_s"), "population"),
+                       per_state["arrival_state"] == F.col("_s"), "left")
+    return j.select("arrival_state", "year", "month", "arrivals", F.col("population").alias("state_population"))
+
+
+def _state_month_sql():
+    from lakeport.plans.arrival_reports import _current_sql, _day_sql
+    from lakeport.plans.lake import DEMOGRAPHIC_ROWS_SQL
+    return f"""
+WITH {CATALOG_CTE}, {_current_sql(['i94addr', 'arrdate'])},
+s AS (SELECT DISTINCT code FROM current_cat WHERE format_name = 'i94addrl'),
+demo AS ({DEMOGRAPHIC_ROWS_SQL}),
+pop AS (SELECT state_code, CAST(sum(p) AS BIGINT) AS population
+        FROM (SELECT city_name, state_code, max(total_population) AS p FROM demo GROUP BY ALL) GROUP BY state_code),
+b AS (SELECT CASE WHEN cur.i94addr IS NULL THEN NULL WHEN s.code IS NULL THEN '99' ELSE cur.i94addr END AS arrival_state,
+             CAST(year({_day_sql('arrdate')}) AS INTEGER) AS year, CAST(month({_day_sql('arrdate')}) AS INTEGER) AS month
+      FROM cur LEFT JOIN s ON cur.i94addr = s.code)
+SELECT b.arrival_state, b.year, b.month, count(*) AS arrivals, any_value(pop.population) AS state_population
+FROM b LEFT JOIN pop ON pop.state_code = b.arrival_state
+GROUP BY b.arrival_state, b.year, b.month
+"""
+
+
+ARRIVALS_BY_STATE_AND_MONTH_SQL = _state_month_sql()

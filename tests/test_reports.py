@@ -4,6 +4,8 @@ from lakeport.plans import arrival_reports, code_lists, demographics, lake, prof
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = {
+    "arrivals_by_state_and_month": (code_lists.arrivals_by_state_and_month, code_lists.ARRIVALS_BY_STATE_AND_MONTH_SQL),
+    "overstay_rate_by_country": (arrival_reports.overstay_rate_by_country, arrival_reports.OVERSTAY_RATE_BY_COUNTRY_SQL),
     "port_dimension": (code_lists.port_dimension, code_lists.PORT_DIMENSION_SQL),
     "busiest_period_by_port": (arrival_reports.busiest_period_by_port, arrival_reports.BUSIEST_PERIOD_BY_PORT_SQL),
     "arrivals_preview": (arrival_reports.arrivals_preview, arrival_reports.ARRIVALS_PREVIEW_SQL),
