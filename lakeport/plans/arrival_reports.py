@@ -7,10 +7,15 @@ records* keep only the latest version of each record (see
 joins see one row per group, never one row per arrival.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeport.functions.dates import date_spine, from_epoch_days, parse_text_date
+from lakeport.functions.values import is_missing, whole_int, whole_long
+from lakeport.operators.records import latest_versions
+from lakeport.operators.transform import fill_missing, preview, sample
 from lakeport.plans.tables import build_arrivals, build_dates
+from lakeport.schemas import ARRIVALS, IMMIGRATION_COLUMNS
 from lakeport.sources.raw import read_source
 
 
@@ -70,12 +75,10 @@ GROUP BY cal.week
 
 def current(spark: SparkSession, source_dir: str, columns) -> DataFrame:
     """Current records (latest version per cicid) carrying only ``columns``."""
-    from lakeport.operators.records import latest_versions
     return latest_versions(read_source(spark, source_dir, "arrivals"), columns)
 
 
 def _day(c: str):
-    from lakeport.functions.dates import from_epoch_days
     return from_epoch_days(c)
 
 
@@ -138,7 +141,6 @@ MODE_PURPOSE_COLS = ["i94mode", "i94visa"]
 
 def arrivals_by_mode_and_purpose(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current records per travel mode and visa purpose, with readable labels."""
-    from lakeport.functions.values import whole_int
     cur = current(spark, source_dir, MODE_PURPOSE_COLS)
     g = (cur.groupBy(whole_int("i94mode").alias("transportation"), whole_int("i94visa").alias("travel_purpose"))
          .agg(F.count(F.lit(1)).alias("arrivals")))
@@ -196,8 +198,6 @@ OVERSTAY_COLS = ["visatype", "dtaddto", "depdate"]
 def overstay_records(spark: SparkSession, source_dir: str, as_of: str = "2016-12-31") -> DataFrame:
     """Current records that left after their admitted-until date, or had not
     left by ``as_of`` although that date had passed."""
-    from lakeport.functions.dates import parse_text_date
-    from lakeport.functions.values import whole_long
     cur = current(spark, source_dir, OVERSTAY_COLS)
     until = parse_text_date("dtaddto", "MMddyyyy")
     dep = _day("depdate")
@@ -228,7 +228,6 @@ DEPARTURE_COLS = ["i94port", "depdate", "matflag"]
 def departure_match_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per entry port: current records, those with a recorded departure, those
     matched ('M'), and the departed share."""
-    from lakeport.functions.values import is_missing
     cur = current(spark, source_dir, DEPARTURE_COLS)
     g = cur.groupBy(F.col("i94port").alias("entry_port")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -251,8 +250,6 @@ VISA_MIX_COLS = ["i94res", "visatype"]
 
 def visa_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admission classes per country of residence, as counts and shares."""
-    from pyspark.sql import Window
-    from lakeport.functions.values import whole_int
     cur = current(spark, source_dir, VISA_MIX_COLS)
     g = cur.groupBy(whole_int("i94res").alias("residency"), F.col("visatype").alias("visa_type")).agg(
         F.count(F.lit(1)).alias("arrivals"))
@@ -274,7 +271,6 @@ AGE_BANDS = [(0, 17, "0-17"), (18, 34, "18-34"), (35, 54, "35-54"), (55, 74, "55
 
 def age_band(c):
     """Age band by whole years, bounds included; 'unknown' for NULL, NaN, negative or above 110."""
-    from lakeport.functions.values import whole_int
     age = F.when(~F.isnan(c), F.floor(c))
     band = F.lit("unknown")
     for lo, hi, name in reversed(AGE_BANDS):
@@ -284,7 +280,6 @@ def age_band(c):
 
 def age_bands_by_purpose(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current records per age band and visa purpose."""
-    from lakeport.functions.values import whole_int
     cur = current(spark, source_dir, AGE_COLS)
     return (cur.groupBy(age_band(F.col("i94bir")).alias("age_band"), whole_int("i94visa").alias("travel_purpose"))
             .agg(F.count(F.lit(1)).alias("arrivals")))
@@ -330,7 +325,6 @@ DAY_COLS = ["arrdate"]
 def daily_arrivals_calendar(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
     """Every day of a year with its ISO week, weekday and current records
     arriving that day (0 if none)."""
-    from lakeport.functions.dates import date_spine
     cur = current(spark, source_dir, DAY_COLS)
     start, end = f"{year}-01-01", f"{year}-12-31"
     daily = (cur.select(_day("arrdate").alias("date"))
@@ -376,7 +370,6 @@ def top_flights(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     g = (cur.filter(F.col("airline").isNotNull() & F.col("fltno").isNotNull())
          .groupBy("airline", F.col("fltno").alias("flight_number")).agg(F.count(F.lit(1)).alias("arrivals")))
     top = g.orderBy(F.desc("arrivals"), "airline", "flight_number").limit(k)
-    from pyspark.sql import Window
     # The window sees only the k rows kept by the limit.
     w = Window.orderBy(F.desc("arrivals"), "airline", "flight_number")
     return top.select(F.row_number().over(w).alias("rank"), "airline", "flight_number", "arrivals")
@@ -397,7 +390,6 @@ CUBE_COLS = ["i94port", "i94mode", "i94visa"]
 def port_mode_purpose_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts for every subset of (entry port, mode, purpose), with a level
     bit-mask telling a rolled-up NULL (bit set) from a NULL value."""
-    from lakeport.functions.values import whole_int
     cur = current(spark, source_dir, CUBE_COLS).select(
         F.col("i94port").alias("entry_port"), whole_int("i94mode").alias("transportation"),
         whole_int("i94visa").alias("travel_purpose"))
@@ -426,7 +418,6 @@ def rolling_7day_port_arrivals(spark: SparkSession, source_dir: str) -> DataFram
     """Per port and arrival day: records that day and over the 7 days ending
     that day. The range window runs on the daily aggregate, so a port's
     window partition holds at most one row per day."""
-    from pyspark.sql import Window
     daily = _port_days(spark, source_dir).groupBy("entry_port", "arrival_date").agg(
         F.count(F.lit(1)).alias("arrivals"))
     day_no = F.unix_date("arrival_date")
@@ -477,7 +468,6 @@ RESIDENCY_MONTH_COLS = ["i94res", "arrdate"]
 
 def monthly_residency_pivot(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
     """Current records per country of residence, one column per arrival month of a year."""
-    from lakeport.functions.values import whole_int
     cur = current(spark, source_dir, RESIDENCY_MONTH_COLS)
     d = _day("arrdate")
     rows = cur.filter(F.year(d) == year).select(whole_int("i94res").alias("residency"), F.month(d).alias("m"))
@@ -507,7 +497,6 @@ def busiest_period_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each entry port's busiest ISO week (week-numbering year and week) by
     fact rows, keeping ties. The per-port window runs on the weekly
     aggregate, so it holds at most one row per week of the port."""
-    from pyspark.sql import Window
     f = fact(spark, source_dir).filter(F.col("arrival_date").isNotNull())
     weekly = f.groupBy("entry_port", F.expr("extract(YEAROFWEEK FROM arrival_date)").cast("int").alias("week_year"),
                        F.weekofyear("arrival_date").alias("week")).agg(F.count(F.lit(1)).alias("arrivals"))
@@ -529,12 +518,10 @@ PREVIEW_ORDER = ["immi_id", "arrival_date", "departure_date"]
 def arrivals_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The first n fact rows in a repeatable order (immi_id, arrival date,
     departure date, then the other columns; NULLs first), as a top-k."""
-    from lakeport.operators.transform import preview
     return preview(fact(spark, source_dir), n, PREVIEW_ORDER)
 
 
 def _preview_sql():
-    from lakeport.schemas import IMMIGRATION_COLUMNS
     order = PREVIEW_ORDER + [c for c in IMMIGRATION_COLUMNS if c not in PREVIEW_ORDER]
     return f"SELECT * FROM ({FACT_SQL}) ORDER BY {', '.join(c + ' ASC NULLS FIRST' for c in order)} LIMIT 20"
 
@@ -545,18 +532,15 @@ ARRIVALS_PREVIEW_SQL = _preview_sql()
 def arrivals_sample(spark: SparkSession, source_dir: str, fraction: float = 0.05, seed: int = 7) -> DataFrame:
     """Bernoulli sample of the fact: each row kept independently with
     probability ``fraction`` (repeatable for a given seed)."""
-    from lakeport.operators.transform import sample
     return sample(fact(spark, source_dir), fraction, seed=seed)
 
 
 def arrivals_fill_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw records with every missing text value replaced by 'NA'; numbers untouched."""
-    from lakeport.operators.transform import fill_missing
     return fill_missing(read_source(spark, source_dir, "arrivals"), "NA")
 
 
 def _fill_sql():
-    from lakeport.schemas import ARRIVALS
     cols = [f'coalesce("{f.name}", \'NA\') AS "{f.name}"' if f.dataType.simpleString() == "string" else f'"{f.name}"'
             for f in ARRIVALS.fields]
     return f"SELECT {', '.join(cols)} FROM arrivals"
@@ -658,8 +642,6 @@ def overstay_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per country of residence: current records that departed, how many of
     those carry a real admitted-until date, how many left after it, and the
     overstay rate among them (NULL when none carry a date)."""
-    from lakeport.functions.dates import parse_text_date
-    from lakeport.functions.values import is_missing, whole_int
     cur = current(spark, source_dir, OVERSTAY_RATE_COLS)
     until = parse_text_date("dtaddto", "MMddyyyy")
     departed = ~is_missing("depdate")
