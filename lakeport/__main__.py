@@ -73,6 +73,7 @@ JOBS = {
     "port_dimension": code_lists.port_dimension,
     "arrivals_by_state_and_month": code_lists.arrivals_by_state_and_month,
     "overstay_rate_by_country": arrival_reports.overstay_rate_by_country,
+    "arrivals_by_citizenship_vs_residency": code_lists.arrivals_by_citizenship_vs_residency,
     "airport_table": lake.airport_table,
     "country_table": lake.country_table,
     "region_table": lake.region_table,

@@ -645,3 +645,39 @@ GROUP BY b.arrival_state, b.year, b.month
 
 
 ARRIVALS_BY_STATE_AND_MONTH_SQL = _state_month_sql()
+
+
+def arrivals_by_citizenship_vs_residency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current records per (country of citizenship, country of residence),
+    with both labels from the current edition and whether the two differ
+    (travellers living outside their country of citizenship). Counted per
+    code pair first; the country list is then joined twice as a small side."""
+    cur = latest_versions(read_source(spark, source_dir, "arrivals"), ["i94cit", "i94res"])
+    pairs = cur.groupBy(whole_int("i94cit").alias("citizenship"), whole_int("i94res").alias("residency")).agg(
+        F.count(F.lit(1)).alias("arrivals"))
+    labels = (code_list(current_catalog(spark, source_dir), COUNTRY_LIST).groupBy("code")
+              .agg(F.max("label").alias("label")))
+    cit = labels.select(F.col("code").alias("_c"), F.col("label").alias("citizenship_label"))
+    res = labels.select(F.col("code").alias("_r"), F.col("label").alias("residency_label"))
+    j = (pairs.join(cit, pairs["citizenship"].cast("string") == cit["_c"], "left")
+         .join(res, pairs["residency"].cast("string") == res["_r"], "left"))
+    differs = F.when(F.col("citizenship").isNotNull() & F.col("residency").isNotNull(),
+                     F.col("citizenship") != F.col("residency"))
+    return j.select("citizenship", "citizenship_label", "residency", "residency_label",
+                    differs.alias("lives_abroad"), "arrivals")
+
+
+def _cit_res_sql():
+    from lakeport.plans.arrival_reports import _current_sql, _int_sql
+    return f"""
+WITH {CATALOG_CTE}, {_lists_cte()}, {_current_sql(['i94cit', 'i94res'])},
+p AS (SELECT {_int_sql('i94cit')} AS citizenship, {_int_sql('i94res')} AS residency, count(*) AS arrivals FROM cur GROUP BY ALL)
+SELECT p.citizenship, c.label AS citizenship_label, p.residency, r.label AS residency_label,
+       CASE WHEN p.citizenship IS NOT NULL AND p.residency IS NOT NULL THEN p.citizenship <> p.residency END AS lives_abroad,
+       p.arrivals
+FROM p LEFT JOIN lab c ON c.format_name = 'i94cntyl' AND c.code = CAST(p.citizenship AS VARCHAR)
+LEFT JOIN lab r ON r.format_name = 'i94cntyl' AND r.code = CAST(p.residency AS VARCHAR)
+"""
+
+
+ARRIVALS_BY_CITIZENSHIP_VS_RESIDENCY_SQL = _cit_res_sql()
