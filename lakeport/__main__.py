@@ -74,6 +74,7 @@ JOBS = {
     "arrivals_by_state_and_month": code_lists.arrivals_by_state_and_month,
     "overstay_rate_by_country": arrival_reports.overstay_rate_by_country,
     "arrivals_by_citizenship_vs_residency": code_lists.arrivals_by_citizenship_vs_residency,
+    "stay_length_by_port_and_purpose": arrival_reports.stay_length_by_port_and_purpose,
     "airport_table": lake.airport_table,
     "country_table": lake.country_table,
     "region_table": lake.region_table,

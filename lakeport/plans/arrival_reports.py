@@ -668,3 +668,28 @@ SELECT residency, count(*) FILTER (WHERE departed) AS departed,
             / count(*) FILTER (WHERE departed AND until IS NOT NULL) END AS overstay_rate
 FROM r GROUP BY residency
 """
+
+
+PORT_PURPOSE_STAY_COLS = ["i94port", "i94visa", "arrdate", "depdate"]
+
+
+def stay_length_by_port_and_purpose(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entry port and visa purpose: current records with both days and a
+    non-negative stay, their mean stay and exact lower-median stay (from a
+    per-group histogram of stay values, merged across partitions)."""
+    cur = current(spark, source_dir, PORT_PURPOSE_STAY_COLS)
+    stays = (cur.select(F.col("i94port").alias("entry_port"), whole_int("i94visa").alias("travel_purpose"),
+                        _stay_days().alias("stay")).filter(F.col("stay") >= 0))
+    return stays.groupBy("entry_port", "travel_purpose").agg(
+        F.count(F.lit(1)).alias("records"), F.avg("stay").alias("avg_stay_days"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY stay)").cast("int").alias("median_stay_days"))
+
+
+STAY_LENGTH_BY_PORT_AND_PURPOSE_SQL = f"""
+WITH {_current_sql(PORT_PURPOSE_STAY_COLS)},
+s AS (SELECT i94port AS entry_port, {_int_sql('i94visa')} AS travel_purpose,
+             CAST({_day_sql('depdate')} - {_day_sql('arrdate')} AS INTEGER) AS stay FROM cur)
+SELECT entry_port, travel_purpose, count(*) AS records, avg(stay) AS avg_stay_days,
+       CAST(quantile_disc(stay, 0.5) AS INTEGER) AS median_stay_days
+FROM s WHERE stay >= 0 GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from lakeport.plans import arrival_reports, code_lists, demographics, lake, prof
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = {
+    "stay_length_by_port_and_purpose": (arrival_reports.stay_length_by_port_and_purpose, arrival_reports.STAY_LENGTH_BY_PORT_AND_PURPOSE_SQL),
     "arrivals_by_citizenship_vs_residency": (code_lists.arrivals_by_citizenship_vs_residency, code_lists.ARRIVALS_BY_CITIZENSHIP_VS_RESIDENCY_SQL),
     "arrivals_by_state_and_month": (code_lists.arrivals_by_state_and_month, code_lists.ARRIVALS_BY_STATE_AND_MONTH_SQL),
     "overstay_rate_by_country": (arrival_reports.overstay_rate_by_country, arrival_reports.OVERSTAY_RATE_BY_COUNTRY_SQL),
