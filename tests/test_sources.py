@@ -55,3 +55,14 @@ def test_command_line_runs_a_job(spark):
     assert main(["run", "weekly_arrivals", "--source", sf_dir("sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert os.path.isdir(out.replace("file:", ""))
+
+
+def test_command_line_builds_the_lake_once(spark):
+    import pytest
+    from lakeport.__main__ import main
+    from tests.conftest import sf_dir
+    out = new_work_dir(spark, "cli-lake")
+    assert main(["build-lake", "--source", sf_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(f"{out}/date_table.parquet").count() == 2224
+    with pytest.raises(FileExistsError):
+        main(["build-lake", "--source", sf_dir("sf0.001"), "--output", out])
