@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeport.llm import set_join, token_files
+from lakeport.llm import packing, rule_cascade, set_join, sharding, token_files, warc
 from lakeport.llm.stages import staged
 from lakeport.llm.tokens import default_tokenizer
 
@@ -27,3 +27,43 @@ def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_files.read_token_files(written).select(
         F.col("id").alias("doc_id"), "start",
         (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pack all documents, each closed by id 0, into sequences of at most 2048 tokens."""
+    docs = _documents(spark, source_dir).select(F.col("doc_id").alias("id"), "text")
+    tokens = token_files.tokenized(docs, default_tokenizer(), end_id=0)
+    pieces = packing.cut(tokens, 2048).select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(staged(pieces, "pieces"), ["doc_id", "piece"])
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as compressed web archives and list the records read back."""
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet")
+    written = staged(warc.write_archives(pages), "archive_files")
+    return warc.read_archives(written, [
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shuffle all documents into 40 shards whose row counts differ by one at most."""
+    docs = _documents(spark, source_dir).select("doc_id", "text")
+    payload = F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    return sharding.shuffle_into_shards(docs, 40).select(
+        "doc_id", (F.length(payload) + 16).cast("long").alias("size"),
+        F.crc32(payload).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rule_checked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text figures of all documents and whether the quality rules keep them."""
+    docs = _documents(spark, source_dir).select("doc_id", "text")
+    rules = rule_cascade.BASE_RULES | rule_cascade.FURTHER_RULES
+    sample = rule_cascade.measured(rule_cascade.stored_sample(docs))
+    order = rule_cascade.order_rules(sample, rules)
+    checked = rule_cascade.cascade(rule_cascade.measured(docs), rules, order)
+    base = F.expr(" or ".join(f"({rule})" for rule in rule_cascade.BASE_RULES.values()))
+    return checked.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                          "n_repeat_words", base.alias("base_failed"),
+                          F.col("rejected_by").isNull().alias("kept"))
