@@ -1,9 +1,10 @@
 """Corpus jobs over the tables ``documents`` and ``pages`` of a source folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeport.llm import packing, rule_cascade, set_join, sharding, token_files, warc
+from lakeport.llm import (benchmark_leaks, line_quality, packing, personal_data, rule_cascade,
+                          secret_scan, set_join, sharding, token_files, warc)
 from lakeport.llm.stages import staged
 from lakeport.llm.tokens import default_tokenizer
 
@@ -67,3 +68,51 @@ def rule_checked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return checked.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                           "n_repeat_words", base.alias("base_failed"),
                           F.col("rejected_by").isNull().alias("kept"))
+
+
+def _held_out() -> Column:
+    """Documents that no model learns from, so that its scores can be judged on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def quality_model(spark: SparkSession, source_dir: str) -> line_quality.Quality:
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~_held_out())
+    return line_quality.learn_from_labels(_documents(spark, source_dir), labels)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document as the labels mark it, from a model of its lines."""
+    scored = line_quality.with_quality(_documents(spark, source_dir).select("doc_id", "text"),
+                                       quality_model(spark, source_dir), score_column="score")
+    return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def leaked_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, as it is or with other numbers and names."""
+    docs = _documents(spark, source_dir)
+    leaks = benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return (docs.select("doc_id", benchmark_leaks.text_key("text").alias("text_key"))
+            .join(leaks, "text_key").select("doc_id", "item_id", "share", "refilled"))
+
+
+def leaked_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in all documents: place, length, digest and probability, not the value."""
+    forest = secret_scan.train(secret_scan.labelled_findings(spark))
+    found = secret_scan.with_secrets(_documents(spark, source_dir).select("doc_id", "text"), forest)
+    return found.select("doc_id", F.inline("secrets")).select(
+        "doc_id", "start", F.length("value").alias("length"),
+        F.sha2("value", 256).alias("value_sha256"), "probability")
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in all documents: counts and a digest of what the patterns find,
+    and the places of all that they or the model find."""
+    found = personal_data.with_personal_data(_documents(spark, source_dir).select("doc_id", "text"))
+    by_pattern = F.filter("personal_data", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+                        listed(F.col("personal_data")).alias("spans"))

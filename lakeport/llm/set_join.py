@@ -278,6 +278,21 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("id")).alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, **similarity) -> DataFrame:
+    """One row of every group of similar texts, and all rows without words.
+
+    Repeated rows and ids, and NULL ids, play no part: rows are numbered anew.
+    ``similarity`` takes what ``similar_documents`` does. All columns pass through.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = similar_documents(numbered, row, **similarity)
+    kept = groups.where(F.col(row) == F.col("component_id")).select(row)
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
+
+
 def _cut_again(groups: DataFrame, sets: DataFrame, threshold: Threshold, plan: list,
                seed: int) -> DataFrame:
     """Entries of the sets under another hash, each tied to the group it comes from."""
