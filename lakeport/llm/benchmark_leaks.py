@@ -138,8 +138,12 @@ def _agreeing() -> Column:
 
 
 def text_key(text_column: str) -> Column:
-    """What equal texts have in common: their MD5 digest, NULL for NULL."""
-    return F.md5(F.col(text_column))
+    """What equal texts have in common: a 64-bit hash, NULL for NULL.
+
+    It is short, so that the texts to read again can be told to all tasks rather
+    than shuffling the corpus to find them.
+    """
+    return F.when(F.col(text_column).isNotNull(), F.xxhash64(text_column))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
