@@ -25,6 +25,8 @@ COMMON_SHARE = 0.02
 # Up to this many sets that agree on a segment are paired with each other;
 # larger groups are first tied to one member.
 SMALL_GROUP = 8
+# Comparisons of each set with others in its large groups, in every round.
+TIES = 4
 
 
 @dataclass(frozen=True)
@@ -138,8 +140,9 @@ def _groups(entries: DataFrame, small: int) -> DataFrame:
     """Pairs of sets that share an index entry, from rows (key, node, size, part).
 
     Groups of up to ``small`` sets give all their pairs of different parts. In a
-    larger one every set is paired with the first, and ``key`` names the group.
-    The rows are sorted by key and read as a stream, so no group is held whole.
+    larger one every set is paired with one of them, another in every group, and
+    ``key`` names the group. The rows are sorted by key and read as a stream, so no
+    group is held whole.
     """
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, large = None, None
@@ -169,7 +172,7 @@ def _groups(entries: DataFrame, small: int) -> DataFrame:
             yield from _pairs(kept, np.zeros(1, np.int64), small)
 
     return (entries.select("key", "node", "part").repartition("key")
-            .sortWithinPartitions("key", "node")
+            .sortWithinPartitions("key", F.xxhash64("node", "key"), "node")
             .mapInPandas(pair, "a long, b long, key long"))
 
 
@@ -222,8 +225,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     No link that joins two groups is missed. Equal sets count as one node, told
     apart by a 64-bit hash. Where many sets share a segment, all are compared with
-    one of them; if that does not join them all, the group is cut again by another
-    hash, until no shared segment spans two components.
+    one of them; sets that this does not join are cut again by another hash, until no
+    large group spans two components.
     """
     threshold = Threshold(part, whole)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -250,9 +253,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     links, small, seed = None, SMALL_GROUP, 0
     while True:
-        # In a large group one comparison for each set is enough to tie most of it.
+        # In large groups a few comparisons for each set are enough to tie most of them.
         pairs = (found.where("key is null").select("a", "b")
-                 .union(found.where("key is not null and a <> b").groupBy("b")
+                 .union(found.where("key is not null and a <> b")
+                        .groupBy("b", F.pmod("key", F.lit(TIES)))
                         .agg(F.min("a").alias("a")).select("a", "b")).distinct())
         new = _verified(pairs, sets, threshold)
         links = staged(new if links is None else links.union(new), "links")
@@ -261,13 +265,13 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
                    .join(components, "node", "left")
                    .withColumn("part", F.coalesce("component", "node")))
         split = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-        open_groups = staged(
+        open_sets = staged(
             members.join(split.where("low <> high").select("key"), "key", "left_semi")
-            .select("key", "node", "part"), "open")
-        if open_groups.isEmpty():
+            .select("node", "part").distinct(), "open")
+        if open_sets.isEmpty():
             break
         small, seed = small * 4, seed + 1
-        found = staged(_groups(_cut_again(open_groups, sets, threshold, plan, seed), small),
+        found = staged(_groups(_cut_again(open_sets, sets, threshold, plan, seed), small),
                        "candidates")
 
     named = (signed.select("id", "size", "node").join(components, "node", "left")
@@ -293,17 +297,15 @@ def without_near_duplicates(docs: DataFrame, **similarity) -> DataFrame:
     return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
-def _cut_again(groups: DataFrame, sets: DataFrame, threshold: Threshold, plan: list,
+def _cut_again(open_sets: DataFrame, sets: DataFrame, threshold: Threshold, plan: list,
                seed: int) -> DataFrame:
-    """Entries of the sets under another hash, each tied to the group it comes from."""
+    """Index entries of the sets (node, part) under another hash."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = [segment_keys(np.asarray(s, np.int64).view(np.uint64), threshold, plan, seed)
                     .view(np.int64) for s in batch["shingles"]]
-            yield pd.DataFrame({"node": batch["node"], "keys": keys})
+            yield pd.DataFrame({"node": batch["node"], "part": batch["part"], "keys": keys})
 
-    signed = (sets.join(groups.select("node").distinct(), "node", "left_semi")
-              .mapInPandas(sign, "node long, keys array<long>"))
-    return groups.join(signed, "node").select(
-        F.explode("keys").alias("inner"), "key", "node", "part").select(
-        F.xxhash64("key", "inner").alias("key"), "node", "part")
+    return (sets.join(open_sets, "node").select("node", "part", "shingles")
+            .mapInPandas(sign, "node long, part long, keys array<long>")
+            .select(F.explode("keys").alias("key"), "node", "part"))
