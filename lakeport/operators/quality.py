@@ -7,7 +7,7 @@ distributed: only per-column totals ever reach the driver.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,10 +25,15 @@ def count_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
+def _has_null(column: Column) -> Column:
+    """1 if any row is NULL, else 0, also over no rows."""
+    return F.coalesce(F.max(column.isNull().cast("bigint")), F.lit(0))
+
+
 def distinct_count(df: DataFrame, column: str) -> DataFrame:
     """Exact distinct values of a column, NULL counting as one value."""
     c = F.col(column)
-    return df.agg((F.count_distinct(c) + F.max(c.isNull().cast("int"))).cast("bigint").alias("n_distinct"))
+    return df.agg((F.count_distinct(c) + _has_null(c)).alias("n_distinct"))
 
 
 def _unpivot(row_df: DataFrame, names: Sequence[str], value: str) -> DataFrame:
@@ -46,7 +51,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
 def distinct_profile(df: DataFrame) -> DataFrame:
     """Exact distinct values of every column in one job; NULL counts as one
     value, NaN is one value apart from NULL, text compares exactly."""
-    aggs = [(F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).cast("bigint").alias(c)
+    aggs = [(F.count_distinct(F.col(c)) + _has_null(F.col(c))).alias(c)
             for c in df.columns]
     return _unpivot(df.agg(*aggs), df.columns, "n_distinct")
 
@@ -127,7 +132,7 @@ def check_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_not_empty(df: DataFrame) -> DataFrame:
     """Passes when the table has a row."""
-    s = df.limit(1).agg(F.count(F.lit(1)).alias("_any"))
+    s = df.agg(F.count(F.lit(1)).alias("_any"))
     return s.select(F.lit("not_empty").alias("check_name"), F.lit(None).cast(T.StringType()).alias("column_name"),
                     F.col("_any").alias("n_rows"), F.when(F.col("_any") == 0, 1).otherwise(0).cast("bigint").alias("n_violations"),
                     (F.col("_any") > 0).alias("passed"))

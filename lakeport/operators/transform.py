@@ -55,7 +55,9 @@ def with_surrogate_key(df: DataFrame, name: str, columns: Sequence[str] = None)
     the partitioning.
     """
     if columns:
-        key = F.xxhash64(*[F.col(c) for c in columns])
+        # The hash skips NULLs; where there are any, it also takes in which columns they are in.
+        nulls = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(str(k))) for k, c in enumerate(columns)])
+        key = F.xxhash64(*[F.col(c) for c in columns], F.nullif(nulls, F.lit("")))
     else:
         key = F.monotonically_increasing_id()
     return df.select(key.alias(name), *df.columns)
@@ -88,11 +90,12 @@ def sample(df: DataFrame, fraction: float, seed: int = None, key: Sequence[str]
     """Keep each row independently with probability ``fraction``.
 
     With ``key`` the choice is a hash threshold on those columns, so the same
-    rows are kept on every run and every partitioning; otherwise Bernoulli
-    sampling per partition (repeatable only with a seed).
+    rows are kept on every run and every partitioning; another ``seed`` picks
+    others. Without it, rows are drawn per partition: repeatable only with a
+    seed and the same partitions.
     """
     if key:
-        h = F.conv(F.substring(F.md5(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in key])), 1, 8), 16, 10).cast(T.LongType())
+        h = F.conv(F.substring(F.md5(F.concat_ws("\u0001", *([] if seed is None else [F.lit(str(seed))]), *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in key])), 1, 8), 16, 10).cast(T.LongType())
         return df.filter(h < F.lit(int(fraction * 2**32)))
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 

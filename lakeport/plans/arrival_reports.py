@@ -531,8 +531,9 @@ ARRIVALS_PREVIEW_SQL = _preview_sql()
 
 def arrivals_sample(spark: SparkSession, source_dir: str, fraction: float = 0.05, seed: int = 7) -> DataFrame:
     """Bernoulli sample of the fact: each row kept independently with
-    probability ``fraction`` (repeatable for a given seed)."""
-    return sample(fact(spark, source_dir), fraction, seed=seed)
+    probability ``fraction``. A seed picks the same rows on any cluster."""
+    rows = fact(spark, source_dir)
+    return sample(rows, fraction, seed=seed, key=rows.columns)
 
 
 def arrivals_fill_strings(spark: SparkSession, source_dir: str) -> DataFrame:

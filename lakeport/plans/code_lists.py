@@ -12,7 +12,7 @@ from lakeport.operators.codes import (
 )
 from lakeport.operators.records import latest_versions
 from lakeport.plans.arrival_reports import PURPOSE_LABELS, _label
-from lakeport.plans.tables import build_arrivals
+from lakeport.plans.tables import arrival_rows, build_arrivals
 from lakeport.session import new_work_dir
 from lakeport.sources.raw import read_source
 
@@ -42,7 +42,7 @@ def port_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return port_locations(classify_codes(catalog(spark, source_dir)))
 
 
-def resolve_collapsed(classified: DataFrame, max_steps: int = None) -> DataFrame:
+def resolve_collapsed(classified: DataFrame) -> DataFrame:
     """Follow each retired port's successors, within its edition, to the port
     that finally replaces it.
 
@@ -60,9 +60,7 @@ def resolve_collapsed(classified: DataFrame, max_steps: int = None) -> DataFrame
         "source", F.col("code").alias("port_code"), F.col("successor").alias("current"),
         F.array(F.col("code")).alias("visited"), F.lit(1).alias("hops"))
     done = None
-    step = 0
     while True:
-        step += 1
         j = frontier.join(ports, (frontier["source"] == ports["_src"]) & (frontier["current"] == ports["_code"]), "left")
         cycle = F.array_contains("visited", F.col("current"))
         finished = j.filter(F.col("current").isNull() | F.col("_code").isNull() | cycle
@@ -78,7 +76,7 @@ def resolve_collapsed(classified: DataFrame, max_steps: int = None) -> DataFrame
             "source", "port_code", F.col("_next").alias("current"),
             F.concat("visited", F.array(F.col("current"))).alias("visited"), (F.col("hops") + 1).alias("hops"))
         frontier = frontier.checkpoint()
-        if frontier.isEmpty() or (max_steps is not None and step >= max_steps):
+        if frontier.isEmpty():
             break
     return done
 
@@ -118,24 +116,22 @@ def merge_edition(history: DataFrame, entries: DataFrame, edition: str) -> DataF
     history ``(format_name, code, first_edition, last_edition, label, is_current)``.
 
     An open row with the same label is extended, other open rows close, and
-    new or changed labels open rows. An edition that is not newer than the
-    last one applied changes nothing, so a rerun is idempotent."""
-    applied = history.agg(F.max("last_edition").alias("_applied"))
-    fresh = entries.withColumn("_one", F.lit(1)).join(
-        F.broadcast(applied.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    fresh = fresh.filter(F.col("_applied").isNull() | (F.lit(edition) > F.col("_applied"))).drop("_applied")
+    new or changed labels open rows. An edition without entries closes all. One
+    that is not newer than the last one applied changes nothing, so a rerun is
+    idempotent."""
+    applied = history.agg(F.max("last_edition")).first()[0]
+    if applied is not None and edition <= applied:
+        return history
     opened = history.filter("is_current")
     closed = history.filter(~F.col("is_current"))
     keys = ["format_name", "code", "label"]
-    j = opened.join(fresh.withColumn("_seen", F.lit(True)), keys, "full")
-    # Rows of the history: extended (seen), or closed (unseen) when a new edition applies.
-    applies = fresh.limit(1).count() > 0
+    j = opened.join(entries.withColumn("_seen", F.lit(True)), keys, "full")
     out = j.select(
         "format_name", "code",
         F.coalesce("first_edition", F.lit(edition)).alias("first_edition"),
         F.when(F.col("_seen"), F.lit(edition)).otherwise(F.col("last_edition")).alias("last_edition"),
         "label",
-        (F.col("_seen").isNotNull() if applies else F.col("is_current")).alias("is_current"))
+        F.col("_seen").isNotNull().alias("is_current"))
     return closed.unionByName(out)
 
 
@@ -248,10 +244,11 @@ def _coded_with_status(spark, source_dir):
 
 def code_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per coded field: current records with a value, how many values are
-    listed, and how many are valid."""
-    v = _coded_with_status(spark, source_dir)
+    listed, and how many are valid. A field without any value has zeros."""
+    fields = spark.range(1).select(F.explode(F.array(*[F.lit(f) for f, _, _ in CODED_FIELDS])).alias("field"))
+    v = fields.join(_coded_with_status(spark, source_dir), "field", "left")
     return v.groupBy("field").agg(
-        F.sum("records").alias("n_rows"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("status").isNotNull(), F.col("records"))), F.lit(0)).cast("bigint").alias("n_listed"),
         F.coalesce(F.sum(F.when(F.col("status") == "valid", F.col("records"))), F.lit(0)).cast("bigint").alias("n_valid"))
 
@@ -296,7 +293,9 @@ def arrivals_by_port_state(spark: SparkSession, source_dir: str) -> DataFrame:
                                         F.count("i94port").alias("ports"))
 
 
-QUARANTINE_COLUMNS = ["i94yr", "arrdate", "depdate", "i94bir", "biryear", "gender", "i94addr", "i94port"]
+# What the rules read, and the other columns that the fact is made of.
+QUARANTINE_COLUMNS = ["i94yr", "arrdate", "depdate", "i94bir", "biryear", "gender", "i94addr", "i94port",
+                      "i94res", "i94mode", "i94visa", "airline", "fltno", "visatype"]
 
 
 def quarantine_rules(listed_state: str = "_state_ok", listed_port: str = "_port_ok"):
@@ -304,7 +303,8 @@ def quarantine_rules(listed_state: str = "_state_ok", listed_port: str = "_port_
     age = F.col("i94bir")
     return [
         ("no_arrival_date", is_missing("arrdate")),
-        ("departure_before_arrival", ~is_missing("depdate") & (F.col("depdate") < F.col("arrdate"))),
+        ("departure_before_arrival", ~is_missing("depdate") & ~is_missing("arrdate")
+         & (F.col("depdate") < F.col("arrdate"))),
         ("bad_age", is_missing("i94bir") | (age < 0) | (age > 110)),
         ("birth_year_mismatch", ~is_missing("biryear") & ~is_missing("i94bir")
          & ~(F.col("i94yr") - F.col("biryear") - age).isin(0, 1)),
@@ -315,7 +315,7 @@ def quarantine_rules(listed_state: str = "_state_ok", listed_port: str = "_port_
 
 
 def split_quarantine(spark: SparkSession, source_dir: str) -> tuple:
-    """Current records split into the clean fact and ``(immi_id, rule)`` rows
+    """Current records split into clean fact rows and ``(immi_id, rule)`` rows
     of broken rules. The code lists are joined as small sides."""
     cur = latest_versions(read_source(spark, source_dir, "arrivals"), QUARANTINE_COLUMNS)
     cat = current_catalog(spark, source_dir)
@@ -333,7 +333,7 @@ def split_quarantine(spark: SparkSession, source_dir: str) -> tuple:
     from lakeport.session import shared_dir
     shared_dir(spark)
     flagged = flagged.checkpoint()
-    clean = flagged.filter(F.size("_rules") == 0).drop("_rules", "_s", "_p", "_state_ok", "_port_ok")
+    clean = arrival_rows(flagged.filter(F.size("_rules") == 0))
     bad = flagged.select("immi_id", F.explode("_rules").alias("rule"))
     return clean, bad
 
@@ -544,7 +544,7 @@ s AS (SELECT DISTINCT code FROM current_cat WHERE format_name = 'i94addrl'),
 p AS (SELECT DISTINCT code FROM current_cat WHERE format_name = '$i94prtl'),
 r AS (SELECT CAST(trunc(cicid) AS BIGINT) AS immi_id, [
     CASE WHEN arrdate IS NULL OR isnan(arrdate) THEN 'no_arrival_date' END,
-    CASE WHEN depdate IS NOT NULL AND NOT isnan(depdate) AND depdate < arrdate THEN 'departure_before_arrival' END,
+    CASE WHEN depdate IS NOT NULL AND NOT isnan(depdate) AND NOT isnan(arrdate) AND depdate < arrdate THEN 'departure_before_arrival' END,
     CASE WHEN i94bir IS NULL OR isnan(i94bir) OR i94bir < 0 OR i94bir > 110 THEN 'bad_age' END,
     CASE WHEN biryear IS NOT NULL AND NOT isnan(biryear) AND i94bir IS NOT NULL AND NOT isnan(i94bir)
           AND (i94yr - biryear - i94bir) NOT IN (0, 1) THEN 'birth_year_mismatch' END,

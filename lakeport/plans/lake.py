@@ -269,7 +269,7 @@ def partitioned_fact_readback(spark: SparkSession, source_dir: str) -> DataFrame
     back with its declared schema; values come back unchanged."""
     path = f"{new_work_dir(spark, 'fact_readback')}/immigration"
     write_table(immigration_table(spark, source_dir), path, partition_by=["residency", "arrival_state"])
-    return read_table(spark, path, schemas.IMMIGRATION)
+    return read_table(spark, path, schemas.IMMIGRATION, ["residency", "arrival_state"])
 
 
 # ---------------------------------------------------------------------------

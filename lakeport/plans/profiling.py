@@ -140,8 +140,11 @@ def correction_history(spark: SparkSession, source_dir: str) -> DataFrame:
     from lakeport.plans.tables import arrival_columns
     raw = read_source(spark, source_dir, "arrivals")
     cols = arrival_columns()
-    versions = raw.select(_period().alias("file"), *[c.alias(n) for n, c in cols.items()]).dropDuplicates()
-    dep = F.when(F.col("departure_date") != F.lit("1960-01-01").cast("date"), F.col("departure_date"))
+    # Versions are told apart as the fact has them; a real departure on 1960-01-01 stays one.
+    known = arrival_columns("null")["departure_date"].alias("_known")
+    versions = raw.select(_period().alias("file"), *[c.alias(n) for n, c in cols.items()], known).groupBy(
+        "file", *cols).agg(F.max("_known").alias("_known"))
+    dep = F.col("_known")
     per_file = versions.groupBy("immi_id", "file").agg(
         F.count(F.lit(1)).alias("_v"),
         F.when((F.count_distinct(dep) + F.max(dep.isNull().cast("int"))) == 1, F.max(dep)).alias("_dep"))

@@ -60,16 +60,16 @@ def refresh_periods(df: DataFrame, path: str, period_cols: Sequence[str],
        .parquet(path))
 
 
-def read_table(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by ``write_table`` with its declared schema.
+def read_table(spark, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Read a table written by ``write_table`` with its declared schema and the
+    same ``partition_by``; nothing is inferred, and a folder without rows is fine.
 
     Partition columns take their declared types (codes such as '007' stay
     text) and filters on them prune directories. Empty text in a partition
     column, which lands in the same directory as NULL, comes back as empty
     text: those rows are read in a separate union branch, so a filter on the
     column still reaches the directory listing in the main branch."""
-    flagged = [c[len(EMPTY_FLAG):] for c in spark.read.parquet(path).columns if c.startswith(EMPTY_FLAG)]
-    flagged = [c for c in flagged if c in schema.fieldNames()]
+    flagged = [c for c in partition_by if schema[c].dataType == T.StringType()]
     full = T.StructType(list(schema.fields) + [T.StructField(f"{EMPTY_FLAG}{c}", T.BooleanType(), True)
                                                for c in flagged])
     df = spark.read.schema(full).parquet(path)

@@ -129,7 +129,7 @@ def test_partition_values_round_trip(spark):
     path = new_work_dir(spark, "t") + "/p"
     df = spark.createDataFrame([(1, None), (2, ""), (3, "007"), (4, " RL"), (5, "  ")], "id int, s string")
     sinks.write_table(df, path, partition_by=["s"])
-    back = sinks.read_table(spark, path, spark.createDataFrame([], "id int, s string").schema)
+    back = sinks.read_table(spark, path, spark.createDataFrame([], "id int, s string").schema, ["s"])
     assert sorted(map(tuple, back.collect())) == [(1, None), (2, ""), (3, "007"), (4, " RL"), (5, "  ")]
     pruned = back.filter(F.col("s") == "007")
     assert [tuple(r) for r in pruned.collect()] == [(3, "007")]
