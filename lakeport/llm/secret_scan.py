@@ -1,8 +1,9 @@
 """Find credentials in text with a random forest that tells them from look-alikes.
 
-Every long word with a digit is a candidate. The forest knows its length, how its
-characters change, how much of it is made of dictionary words, whether it is part
-of a path, and the words next to it. It is turned into a column expression, so
+Every long word with a digit is a candidate, and so is every value, of whatever signs,
+that is assigned or stands next to a word such as "password". The forest knows its
+length, how its characters change, how much of it is made of dictionary words, whether
+it is part of a path, and the words next to it. It is turned into a column expression, so
 whole texts are scanned and redacted where they lie, without a shuffle.
 """
 
@@ -20,6 +21,16 @@ from lakeport.llm.text_columns import let
 
 LEAST_LENGTH = 8
 PIECE = r"[A-Za-z0-9_+/.~-]{8,}={0,2}"
+# A sign of assignment and its value: up to the closing quote, or else to the next
+# assignment in a list or the end of the word.
+ASSIGNED = (r"""[=:]+(?:"[^"]+|'[^']+|(?!["'])(?:(?!(?:[?,;&]|//)["'{\[]*[\w.-]+["']?[=:]+[^=:]).)++)""")
+# A word, or what it holds in quotes if it starts with one.
+WHOLE = r"""^(?:"[^"]+|'[^']+|[^"'].*)"""
+NAMED = r"""^["'{(\[]*[\w.-]+["']?[=:]"""
+QUOTES = "\"'`"
+SPACES = " \t\n\x0b\f\r"
+# Characters of a word on either side of a candidate that the forest looks at.
+CONTEXT = 200
 
 DICTIONARY = """
 about access account admin after agent album android api app archive article asset author back
@@ -43,7 +54,8 @@ HARMLESS = ("commit|sha|md5|hash|checksum|digest|revision|uuid|version|example|s
             "invoice|phone|call|mail|card|http|file|image|page|date|tracking")
 
 # What the forest looks at: SQL over a candidate ``c``, which has its ``value``, the rest
-# of its word before and after it (``lead``, ``trail``) and the two words before (``near``).
+# of its word before and after it (``lead``, ``trail``), the two words before (``near``) and
+# the one after (``next``).
 WORDS = "|".join(w for w in sorted(DICTIONARY, key=len, reverse=True) if len(w) > 3)
 LETTERS = "greatest(length(regexp_replace(c.value, '[^A-Za-z]+', '')), 1)"
 FEATURES = {
@@ -59,6 +71,7 @@ FEATURES = {
     "known_prefix": "cast(c.value rlike '^(AKIA|ASIA|AIza|gh[pousr]_|sk_|rk_|xox|glpat-|eyJ)' as int)",
     "assigned": "cast(c.lead rlike '[=:]' or c.near rlike '[=:]$' as int)",
     "suspicious_near": f"cast(lower(concat(c.near, ' ', c.lead)) rlike '{SUSPICIOUS}' as int)",
+    "suspicious_next": f"cast(lower(c.next) rlike '{SUSPICIOUS}' as int)",
     "harmless_near": f"cast(lower(concat(c.near, ' ', c.lead, c.trail)) rlike '{HARMLESS}' as int)",
 }
 
@@ -84,6 +97,23 @@ sk_live_{mixed24}
 xoxb-{digits12}-{mixed24}
 client_secret: {mixed32}
 auth {mixed40}
+password={letters12}
+"password": "{letters16}",
+password: {letters10} and
+password={signs7}
+pwd={signs10} then
+password: {signs12}
+"password":"{signs10}",
+the password is {signs12} for
+passwd = '{signs16}'
+{signs12} password
+password={Phrase3}
+password: {Phrase3} and
+login with password {Phrase4} now
+the password is {phrase2}{digits2}{signs2} for
+secret={Phrase2}
+password={phrase4}
+db_password = "{phrase3}"
 """
 LOOKALIKES = """
 commit {hex40}
@@ -114,39 +144,112 @@ order {digits8}-{digits2} has
 3.{digits16} and
 window-{digits4}px {word}-{digits3}
 page_{digits4} {word}_{digits4}
+the {word} is a key {phrase1} of {phrase2} and {phrase1}
+{Phrase1} key {phrase2}, {phrase1}. {Phrase1} token {phrase3} {phrase1}
+to pass the {phrase2} {phrase1}; {phrase3} login {phrase1}
+{Phrase1}: {phrase1} {phrase2} and {Phrase1}, secret {phrase1} {phrase3}.
+Author: {Phrase1} {Phrase1}
+author {Phrase1} {Phrase1}, {phrase1}
+{word}: {Phrase1} {phrase2}
+{word}={word} {word}:{word}
+{word}={phrase2} {word}="{Phrase2}"
+password: {word}
+password is {word} {word}
+password: {phrase1}
+key: {phrase2}
+token={word}
+password=your_password
+password = get{Word}{Word}()
+password=${WORD}_PASSWORD
+password: <{word}-{word}>
+token = {word}.{word}_{word}
+password: ********
+at {digits2}:{digits2} key: {digits2}
+see https://www.example.com/{word}/{phrase2}.html key
+https://{phrase2}.example.com/?{word}={word}
 """
 
 
+def _found(word: Column, pattern: str) -> Column:
+    """(at, value) of every match of ``pattern`` in ``word``, with places from 0."""
+    def add(done: Column, value: Column) -> Column:
+        return let(F.call_function("locate", value, word, done["end"] + 1) - 1, lambda at: F.struct(
+            (at + F.length(value)).alias("end"),
+            F.array_append(done["found"], F.struct(at.alias("at"), value.alias("value"))).alias("found")))
+
+    none = F.expr("named_struct('end', 0, 'found', cast(array() as array<struct<at int, value string>>))")
+    return F.aggregate(F.regexp_extract_all(word, F.lit(pattern), F.lit(0)), none, add,
+                       lambda done: done["found"])
+
+
+def _unquoted(found: Column, signs: str) -> Column:
+    """``found`` without ``signs`` before it and without quotes and stops after it."""
+    return let(F.ltrim(found["value"], F.lit(signs)), lambda value: F.struct(
+        (found["at"] + F.length(found["value"]) - F.length(value)).alias("at"),
+        F.rtrim(value, F.lit(QUOTES + ",;.")).alias("value")))
+
+
+def _telling_words(words: Column) -> Column:
+    """Places of the words that are long and have a digit, have a sign of assignment or a
+    suspicious part, or stand next to such a sign or part."""
+    numbered = F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at")))
+    hint = F.lit(f"[=:]|(?i:{SUSPICIOUS})")
+    near = F.transform(numbered, lambda x: F.when(F.rlike(x["word"], hint), F.sequence(x["at"] - 1, x["at"] + 2))
+                       .when((F.length(x["word"]) >= LEAST_LENGTH) & x["word"].rlike("[0-9]"), F.array(x["at"])))
+    places = F.array_distinct(F.flatten(F.filter(near, lambda a: a.isNotNull())))
+    return F.array_sort(F.filter(places, lambda i: (i >= 0) & (i < F.size(words))))
+
+
 def candidates(text: Column) -> Column:
-    """Array of (value, lead, trail, near) for every long piece of a word that has a digit."""
-    def pieces(words: Column) -> Column:
-        long = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
-                        lambda x: F.length(x["word"]) >= LEAST_LENGTH)
-        telling = F.filter(long, lambda x: x["word"].rlike("[0-9]"))
-        return F.flatten(F.transform(telling, lambda x: F.transform(
-            F.filter(F.regexp_extract_all(x["word"], F.lit(PIECE), F.lit(0)),
-                     lambda v: v.rlike("[0-9]")),
-            lambda v: F.struct(
-                v.alias("value"),
-                F.call_function("substring_index", x["word"], v, F.lit(1)).alias("lead"),
-                F.call_function("substring_index", x["word"], v, F.lit(-1)).alias("trail"),
-                F.concat_ws(" ", F.when(x["at"] > 1, F.get(words, x["at"] - 2)),
-                            F.when(x["at"] > 0, F.get(words, x["at"] - 1))).alias("near")))))
-
-    return let(F.split(F.coalesce(text, F.lit("")), r"\s+"), pieces)
+    """Array of (value, lead, trail, near, next) for all that may be a credential: long pieces
+    of words that have a digit, and whole values that are assigned or near a suspicious word."""
+    def values(word: Column, near: Column) -> Column:
+        pieces = F.filter(_found(word, PIECE), lambda v: v["value"].rlike("[0-9]"))
+        assigned = F.transform(_found(word, ASSIGNED), lambda v: _unquoted(v, "=:" + QUOTES))
+        whole = F.when(near.rlike("[=:]$") | ~word.rlike(NAMED), F.array(
+            _unquoted(F.struct(F.lit(0).alias("at"), F.regexp_extract(word, WHOLE, 0).alias("value")),
+                      QUOTES)))
+        return F.filter(F.array_distinct(F.concat(pieces, assigned, F.coalesce(whole, F.array()))),
+                        lambda v: v["value"] != "")
+
+    def of_word(words: Column, i: Column) -> Column:
+        bare = lambda k: F.rtrim(F.when(k >= 0, F.get(words, k)), F.lit(SPACES))
+        around = F.struct(bare(i).alias("word"), F.concat_ws(" ", bare(i - 2), bare(i - 1)).alias("near"),
+                          F.coalesce(bare(i + 1), F.lit("")).alias("next"))
+        return let(around, lambda x: F.transform(values(x["word"], x["near"]), lambda v: F.struct(
+            v["value"].alias("value"),
+            F.right(F.substring(x["word"], F.lit(1), v["at"]), F.lit(CONTEXT)).alias("lead"),
+            F.substring(x["word"], v["at"] + F.length(v["value"]) + 1, F.lit(CONTEXT)).alias("trail"),
+            x["near"].alias("near"), x["next"].alias("next"))))
+
+    # Each word keeps the white space after it.
+    return let(F.split(F.coalesce(text, F.lit("")), r"(?<=\s)(?=\S)"), lambda words: F.flatten(
+        F.transform(_telling_words(words), lambda i: of_word(words, i))))
 
 
 def labelled_findings(spark: SparkSession, copies: int = 30) -> DataFrame:
     """``text`` with ``secret`` 1 or 0: every line above, filled in ``copies`` ways."""
     rng = random.Random(0)
     signs = {"hex": "0123456789abcdef", "mixed": string.ascii_letters + string.digits,
-             "capitals": string.ascii_uppercase + string.digits, "digits": string.digits}
+             "capitals": string.ascii_uppercase + string.digits, "digits": string.digits,
+             "letters": string.ascii_letters,
+             "signs": string.ascii_letters + string.digits + "!#$%&*+-/<>?@^_~" * 2}
+
+    def made_up_word() -> str:
+        return "".join(rng.choice("bcdfghklmnprstvw") + rng.choice(("a", "e", "i", "o", "u", "ea", "er", "on"))
+                       for _ in range(rng.randint(1, 3))) + rng.choice(("", "t", "se", "y"))
 
     def fill(gap: re.Match) -> str:
         kind, size = gap.groups()
-        return "".join(rng.choices(signs[kind], k=int(size))) if size else rng.choice(DICTIONARY)
+        if kind.lower() == "phrase":
+            parts = [made_up_word() for _ in range(int(size))]
+            return "".join(p.capitalize() if kind == "Phrase" else p for p in parts)
+        if kind.lower() == "word":
+            word = rng.choice(DICTIONARY)
+            return {"word": word, "Word": word.capitalize(), "WORD": word.upper()}[kind]
+        return "".join(rng.choices(signs[kind], k=int(size)))
 
-    lines = [{"text": re.sub(r"\{([a-z]+)([0-9]*)\}", fill, line), "secret": label}
+    lines = [{"text": re.sub(r"\{([A-Za-z]+)([0-9]*)\}", fill, line), "secret": label}
              for label, block in ((1, CREDENTIALS), (0, LOOKALIKES))
              for line in block.strip().splitlines() for _ in range(copies)]
     return spark.range(1).select(F.inline(F.from_json(
@@ -154,8 +257,14 @@ def labelled_findings(spark: SparkSession, copies: int = 30) -> DataFrame:
 
 
 def train(findings: DataFrame, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel:
-    """A forest from rows of ``text`` (a finding amid its words) and ``secret`` (1 or 0)."""
-    found = findings.where("secret in (0, 1)").select("secret", F.explode(candidates(F.col("text"))).alias("c"))
+    """A forest from rows of ``text`` (a finding amid its words) and ``secret`` (1 or 0).
+
+    The credential in a text is its longest candidate; without one, all are harmless.
+    """
+    found = findings.where("secret in (0, 1)").select("secret", candidates(F.col("text")).alias("all"))
+    longest = F.array_max(F.transform("all", lambda c: F.length(c["value"])))
+    found = found.withColumn("longest", longest).select("secret", "longest", F.explode("all").alias("c")).where(
+        "secret = 0 or length(c.value) = longest")
     rows = found.select("secret", *(F.expr(sql).cast("double").alias(name)
                                     for name, sql in FEATURES.items()))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
@@ -199,8 +308,14 @@ def with_secrets(docs: DataFrame, forest: RandomForestClassificationModel, least
 
 def redact(docs: DataFrame, forest: RandomForestClassificationModel, text_column: str = "text",
            mark: str = "[secret]") -> DataFrame:
-    """Put ``mark`` in the place of every credential; other texts stay as they are."""
+    """Put ``mark`` in the place of every credential; other texts stay as they are.
+
+    All go in one pass, longer ones first, so that none is cut by a part of it.
+    """
     found = with_secrets(docs.select("*"), forest, text_column=text_column, into="_secrets")
-    return found.withColumn(text_column, F.aggregate(
-        "_secrets", F.col(text_column),
-        lambda text, secret: F.replace(text, secret["value"], F.lit(mark)))).drop("_secrets")
+    literal = lambda value: F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    longest_first = F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(
+        F.length(s["value"]).alias("length"), literal(s["value"]).alias("value")))))
+    pattern = F.array_join(F.transform(longest_first, lambda s: s["value"]), "|")
+    return found.withColumn(text_column, let(pattern, lambda p: F.when(p == "", F.col(text_column)).otherwise(
+        F.regexp_replace(F.col(text_column), p, F.lit(re.sub(r"([\\$])", r"\\\1", mark)))))).drop("_secrets")

@@ -62,6 +62,18 @@ def test_secrets_are_told_from_lookalikes(spark):
     assert got == dict(enumerate(texts)) | {0: 'set token = "[secret]" here', 3: "password=[secret]"}
 
 
+def test_secrets_without_digits_and_with_any_signs(spark):
+    # The passwords are made up for the test.
+    forest = secret_scan.train(secret_scan.labelled_findings(spark))
+    texts = {"password=CorrectHorseBattery": "password=[secret]", "my password=k#9x!Qz@4m then": "my password=[secret] then",
+             "password: kTzQwLpRvXaB": "password: [secret]",
+             '{"user":"bob","password":"k#9x!Qz@4m","n":1}': '{"user":"bob","password":"[secret]","n":1}',
+             "the key idea is that the author passed the test: nothing more": None, "password=getPassword()": None}
+    df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("given", F.col("text"))
+    got = {r.given: r.text for r in secret_scan.redact(df, forest).collect()}
+    assert got == {given: wanted or given for given, wanted in texts.items()}
+
+
 def test_leaks_with_other_names_and_numbers(spark):
     asked = "If Anna buys 12 apples and gives 5 apples to Ben, how many apples does Anna have left over?"
     again = "If Carla buys 30 apples and gives 9 apples to Tom, how many apples does {} have left over?"
