@@ -70,7 +70,7 @@ FEATURES = {
     "path": "cast(concat(c.lead, c.value, c.trail) rlike '/.*/|[.][a-z]{2,4}$|@|://' as int)",
     "known_prefix": "cast(c.value rlike '^(AKIA|ASIA|AIza|gh[pousr]_|sk_|rk_|xox|glpat-|eyJ)' as int)",
     "assigned": "cast(c.lead rlike '[=:]' or c.near rlike '[=:]$' as int)",
-    "suspicious_near": f"cast(lower(concat(c.near, ' ', c.lead)) rlike '{SUSPICIOUS}' as int)",
+    "suspicious_near": f"cast(lower(concat(c.near, ' ', regexp_extract(c.lead, '[^,;&?]*$', 0))) rlike '{SUSPICIOUS}' as int)",
     "suspicious_next": f"cast(lower(c.next) rlike '{SUSPICIOUS}' as int)",
     "harmless_near": f"cast(lower(concat(c.near, ' ', c.lead, c.trail)) rlike '{HARMLESS}' as int)",
 }
@@ -165,6 +165,8 @@ password: <{word}-{word}>
 token = {word}.{word}_{word}
 password: ********
 at {digits2}:{digits2} key: {digits2}
+max_tokens={digits3} token: {digits1}, key={digits4}
+{"{word}_key":"{word}","token":{digits1}} {"{word}":"{phrase1}","{word}":{digits2}}
 see https://www.example.com/{word}/{phrase2}.html key
 https://{phrase2}.example.com/?{word}={word}
 """
@@ -201,30 +203,44 @@ def _telling_words(words: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Array of (value, lead, trail, near, next) for all that may be a credential: long pieces
-    of words that have a digit, and whole values that are assigned or near a suspicious word."""
+    """Array of (start, value, lead, trail, near, next) for all that may be a credential: long
+    pieces of words that have a digit, and whole values that are assigned or near a suspicious
+    word. They are ordered by ``start``, their place in the text from 0, longer ones first."""
     def values(word: Column, near: Column) -> Column:
         pieces = F.filter(_found(word, PIECE), lambda v: v["value"].rlike("[0-9]"))
         assigned = F.transform(_found(word, ASSIGNED), lambda v: _unquoted(v, "=:" + QUOTES))
         whole = F.when(near.rlike("[=:]$") | ~word.rlike(NAMED), F.array(
             _unquoted(F.struct(F.lit(0).alias("at"), F.regexp_extract(word, WHOLE, 0).alias("value")),
                       QUOTES)))
-        return F.filter(F.array_distinct(F.concat(pieces, assigned, F.coalesce(whole, F.array()))),
-                        lambda v: v["value"] != "")
-
-    def of_word(words: Column, i: Column) -> Column:
+        found = F.filter(F.array_distinct(F.concat(pieces, assigned, F.coalesce(whole, F.array()))),
+                         lambda v: v["value"] != "")
+        return F.array_sort(F.transform(found, lambda v: F.struct(
+            v["at"].alias("at"), (-F.length(v["value"])).alias("shorter"), v["value"].alias("value"))))
+
+    def with_starts(words: Column, places: Column) -> Column:
+        """(at, start) of the words at ``places``: their number and their place in the text."""
+        def add(done: Column, i: Column) -> Column:
+            between = F.array_join(F.slice(words, done["at"] + 1, i - done["at"]), "")
+            return let(done["start"] + F.length(between), lambda start: F.struct(
+                i.alias("at"), start.alias("start"),
+                F.array_append(done["found"], F.struct(i.alias("at"), start.alias("start"))).alias("found")))
+
+        none = F.expr("named_struct('at', 0, 'start', 0, 'found', cast(array() as array<struct<at int, start int>>))")
+        return F.aggregate(places, none, add, lambda done: done["found"])
+
+    def of_word(words: Column, i: Column, start: Column) -> Column:
         bare = lambda k: F.rtrim(F.when(k >= 0, F.get(words, k)), F.lit(SPACES))
         around = F.struct(bare(i).alias("word"), F.concat_ws(" ", bare(i - 2), bare(i - 1)).alias("near"),
                           F.coalesce(bare(i + 1), F.lit("")).alias("next"))
         return let(around, lambda x: F.transform(values(x["word"], x["near"]), lambda v: F.struct(
-            v["value"].alias("value"),
+            (start + v["at"]).alias("start"), v["value"].alias("value"),
             F.right(F.substring(x["word"], F.lit(1), v["at"]), F.lit(CONTEXT)).alias("lead"),
             F.substring(x["word"], v["at"] + F.length(v["value"]) + 1, F.lit(CONTEXT)).alias("trail"),
             x["near"].alias("near"), x["next"].alias("next"))))
 
     # Each word keeps the white space after it.
     return let(F.split(F.coalesce(text, F.lit("")), r"(?<=\s)(?=\S)"), lambda words: F.flatten(
-        F.transform(_telling_words(words), lambda i: of_word(words, i))))
+        F.transform(with_starts(words, _telling_words(words)), lambda w: of_word(words, w["at"], w["start"]))))
 
 
 def labelled_findings(spark: SparkSession, copies: int = 30) -> DataFrame:
@@ -290,20 +306,22 @@ def with_secrets(docs: DataFrame, forest: RandomForestClassificationModel, least
                  text_column: str = "text", into: str = "secrets") -> DataFrame:
     """Add an array of (value, start, probability) of the credentials in each text.
 
-    ``start`` counts characters from 0 to where the value first stands. A value that
-    is found again with the same neighbours is listed once. NULL and clean texts get
-    an empty array; a column of that name is replaced.
+    Every occurrence is listed, with its own place ``start`` in characters from 0; what
+    lies within a longer credential is not. NULL and clean texts get an empty array; a
+    column of that name is replaced.
     """
     figures = ", ".join(f"'{name}', cast({sql} as double)" for name, sql in FEATURES.items())
-    found = docs.withColumn(into, F.array_distinct(candidates(F.col(text_column))))
+    found = docs.withColumn(into, candidates(F.col(text_column)))
     found = found.withColumn(into, F.expr(
-        f"transform(`{into}`, c -> named_struct('value', c.value, 'f', named_struct({figures})))"))
+        f"transform(`{into}`, c -> named_struct('value', c.value, 'start', c.start, 'f', named_struct({figures})))"))
     found = found.withColumn(into, F.expr(
-        f"transform(`{into}`, x -> named_struct('value', x.value, 'probability', {forest_sql(forest)}))"))
-    return found.withColumn(into, F.transform(
+        f"transform(`{into}`, x -> named_struct('value', x.value, 'start', x.start, 'probability', {forest_sql(forest)}))"))
+    end = lambda x: x["start"] + F.length(x["value"])
+    return found.withColumn(into, F.aggregate(
         F.filter(into, lambda x: x["probability"] >= least),
-        lambda x: F.struct(x["value"], (F.instr(F.col(text_column), x["value"]) - 1).alias("start"),
-                           x["probability"])))
+        F.expr("cast(array() as array<struct<value string, start int, probability double>>)"),
+        lambda kept, x: F.when(end(x) <= end(F.try_element_at(kept, F.lit(-1))), kept)
+        .otherwise(F.array_append(kept, x))))
 
 
 def redact(docs: DataFrame, forest: RandomForestClassificationModel, text_column: str = "text",
@@ -314,8 +332,9 @@ def redact(docs: DataFrame, forest: RandomForestClassificationModel, text_column
     """
     found = with_secrets(docs.select("*"), forest, text_column=text_column, into="_secrets")
     literal = lambda value: F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    longest_first = F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(
-        F.length(s["value"]).alias("length"), literal(s["value"]).alias("value")))))
+    values = F.array_distinct(F.transform("_secrets", lambda s: s["value"]))
+    longest_first = F.reverse(F.array_sort(F.transform(values, lambda value: F.struct(
+        F.length(value).alias("length"), literal(value).alias("value")))))
     pattern = F.array_join(F.transform(longest_first, lambda s: s["value"]), "|")
     return found.withColumn(text_column, let(pattern, lambda p: F.when(p == "", F.col(text_column)).otherwise(
         F.regexp_replace(F.col(text_column), p, F.lit(re.sub(r"([\\$])", r"\\\1", mark)))))).drop("_secrets")

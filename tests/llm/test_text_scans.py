@@ -74,6 +74,16 @@ def test_secrets_without_digits_and_with_any_signs(spark):
     assert got == {given: wanted or given for given, wanted in texts.items()}
 
 
+def test_every_occurrence_of_a_secret_has_its_place(spark):
+    # The key is made up for the test.
+    key = "9f3b77ac01de45b2aa"
+    text = f"  é𝄞 password={key}\n\n then again  password={key} and\tpassword={key},pwd={key}"
+    df = spark.createDataFrame([(text,)], "text string")
+    forest = secret_scan.train(secret_scan.labelled_findings(spark))
+    found = secret_scan.with_secrets(df, forest).first().secrets
+    assert [(s.value, s.start) for s in found] == [(key, m.start()) for m in re.finditer(key, text)]
+
+
 def test_leaks_with_other_names_and_numbers(spark):
     asked = "If Anna buys 12 apples and gives 5 apples to Ben, how many apples does Anna have left over?"
     again = "If Carla buys 30 apples and gives 9 apples to Tom, how many apples does {} have left over?"
