@@ -97,6 +97,21 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert benchmark_leaks.without_leaks(docs, items.limit(0)).count() == len(texts)
 
 
+def leaked(spark, texts, questions):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    leaks = benchmark_leaks.find_leaks(docs, items)
+    return {(r.doc_id, r.item_id) for r in docs.withColumn("text_key", benchmark_leaks.text_key("text"))
+            .join(leaks, "text_key").collect()}
+
+
+def test_leaks_with_longer_names_and_added_words(spark):
+    asked = "If Anna buys 12 apples and gives 5 apples to Ben, how many apples does Anna have left over?"
+    texts = [asked.replace("Ben", "Mary Ann"), asked.replace("gives 5", "then gives 5"), asked.replace("and gives", "gives"),
+             "If Anna buys 12 apples and gives them all away, then nobody will ever ask how many there were."]
+    assert leaked(spark, texts, [asked]) == {(0, 0), (1, 0), (2, 0)}
+
+
 def repeated_words(words):
     runs = [tuple(words[k:k + 8]) for k in range(len(words) - 7)]
     return len({k + j for k, run in enumerate(runs) if runs.count(run) > 1 for j in range(8)})
