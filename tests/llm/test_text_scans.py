@@ -112,6 +112,13 @@ def test_leaks_with_longer_names_and_added_words(spark):
     assert leaked(spark, texts, [asked]) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_leaks_of_questions_with_few_plain_words(spark):
+    questions = ["Solve 3 x + 5 = 20 for x", "Did Anna Lee, Ben, 12 and Carl of Rome meet 5 or 6 Danes in Oslo on 7 May?"]
+    texts = ["so " * k + q + " and on" for q in questions for k in range(4)]
+    texts += ["Exercise " + q for q in questions] + ["Did Tom, 3 and Jim of Bonn"]
+    assert leaked(spark, texts, questions) == {(k, k // 4) for k in range(8)} | {(8, 0), (9, 1)}
+
+
 def repeated_words(words):
     runs = [tuple(words[k:k + 8]) for k in range(len(words) - 7)]
     return len({k + j for k, run in enumerate(runs) if runs.count(run) > 1 for j in range(8)})
