@@ -119,6 +119,13 @@ def test_leaks_of_questions_with_few_plain_words(spark):
     assert leaked(spark, texts, questions) == {(k, k // 4) for k in range(8)} | {(8, 0), (9, 1)}
 
 
+def test_leaks_of_short_questions_and_without_spaces(spark):
+    questions = ["What is the capital of Australia?", "小明有十二个苹果他给了小红五个还剩几个"]
+    texts = ["Well. What is the capital of Australia? Canberra.", "Q: what is the capital of Australia\nA: Canberra",
+             "He knows what is the capital of Australia today.", "问题是：小明有十二个苹果，他给了小红五个，还剩几个？", "小明喜欢苹果。"]
+    assert leaked(spark, texts, questions) == {(0, 0), (1, 0), (3, 1)}
+
+
 def repeated_words(words):
     runs = [tuple(words[k:k + 8]) for k in range(len(words) - 7)]
     return len({k + j for k, run in enumerate(runs) if runs.count(run) > 1 for j in range(8)})
