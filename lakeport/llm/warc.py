@@ -99,8 +99,9 @@ def write_archives(pages: DataFrame, smallest_revisit: int = 0) -> DataFrame:
               .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
               .where("copies > 1").drop("copies"))
     revisits = (pages.select("page_id", "digest", "size").join(groups, ["digest", "size"])
-                .where("page_id <> original").select("page_id", "original").distinct())
-    marked = pages.join(revisits, "page_id", "left").withColumn(
+                .where("page_id <> original").distinct())
+    # An id may come again with another payload, so it alone doesn't tell a revisit.
+    marked = pages.join(revisits, ["page_id", "digest", "size"], "left").withColumn(
         "payload", F.when(F.col("original").isNull(), F.col("payload")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
