@@ -64,21 +64,27 @@ def _code(token: Column) -> Column:
 
 
 def _is_slot(code: Column) -> Column:
-    return code.isin(NUMBER, UNIT, NAME)
+    return code.between(NUMBER, NAME)
 
 
 def template(found: Column) -> Column:
-    """Array of (code, words) of a text's tokens; a run of slots of one kind is one slot."""
+    """Array of (code, words) of a text's tokens; a run of slots of one kind is one slot.
+
+    Plain words are told by their code and have NULL ``words``.
+    """
     def parts(written: Column, words: Column, codes: Column) -> Column:
         places = F.filter(F.transform(codes, lambda c, i: F.when(
             ~_is_slot(c) | (i == 0) | (c != F.get(codes, i - 1))
             | F.get(written, i - 1).rlike(RUN_END), i)), lambda i: i.isNotNull())
         return let(places, lambda starts: F.transform(starts, lambda i, k: F.struct(
             F.get(codes, i).alias("code"),
-            F.transform(F.slice(words, i + 1, F.coalesce(F.get(starts, k + 1), F.size(codes)) - i),
-                        F.lower).alias("words"))))
+            F.when(_is_slot(F.get(codes, i)), F.transform(
+                F.slice(words, i + 1, F.coalesce(F.get(starts, k + 1), F.size(codes)) - i),
+                F.lower)).alias("words"))))
 
-    return let(F.filter(found, lambda token: _bare(token) != ""), lambda written: let(
+    # What starts with a small ASCII letter is a word without a closer look.
+    is_word = lambda token: ((token >= "a") & (token < "{")) | (_bare(token) != "")
+    return let(F.filter(found, is_word), lambda written: let(
         F.transform(written, _bare), lambda words: let(
             F.transform(words, _code), lambda codes: parts(written, words, codes))))
 
@@ -96,7 +102,7 @@ def _windows(parts: Column, length: int | Column, stride: int | Column, least_pl
             length.alias("length"), i.alias("place"),
             F.when(F.size(F.filter(run["code"], lambda c: ~_is_slot(c))) >= least_plain, F.xxhash64(run["code"]))
             .otherwise(F.xxhash64(
-                F.element_at(run[0]["words"], -1), F.slice(run, F.lit(2), F.greatest(length - 2, F.lit(0)))["words"],
+                run["code"], F.element_at(run[0]["words"], -1), F.slice(run, F.lit(2), F.greatest(length - 2, F.lit(0)))["words"],
                 F.get(F.element_at(run, -1)["words"], F.lit(0)))).alias("hash")))
 
     return F.when(F.size(parts) >= length, F.transform(
@@ -201,9 +207,9 @@ def _agreeing() -> Column:
     def paired(runs: Column) -> Column:
         def pair(part: Column, i: Column) -> Column:
             by = F.get(F.filter(runs, lambda r: F.get(r["same"], i)), F.lit(0))["by"]
-            return F.struct(part["code"].alias("code"), part["words"].alias("asked"),
+            return F.struct(by.alias("by"), part["code"].alias("code"), part["words"].alias("asked"),
                             F.get("given", i + F.col("shift") + by)["words"].alias("given"))
-        return F.filter(F.transform("parts", pair), lambda w: w["given"].isNotNull())
+        return F.filter(F.transform("parts", pair), lambda w: w["by"].isNotNull())
 
     runs = F.transform(beside, lambda by: F.struct(by.alias("by"), let(same(by), in_runs).alias("same")))
     alone = F.array(F.struct(F.lit(0).alias("by"), same(F.lit(0)).alias("same")))
