@@ -1,10 +1,11 @@
-"""Corpus jobs over the tables ``documents`` and ``pages`` of a source folder."""
+"""Corpus jobs over the tables ``documents``, ``pages`` and ``embeddings`` of a source folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeport.llm import (benchmark_leaks, line_quality, packing, personal_data, rule_cascade,
-                          secret_scan, set_join, sharding, token_files, warc)
+from lakeport.llm import (benchmark_leaks, line_quality, packing, personal_data, repeated_lines,
+                          rule_cascade, secret_scan, set_join, sharding, token_files, warc,
+                          whitening)
 from lakeport.llm.stages import staged
 from lakeport.llm.tokens import default_tokenizer
 
@@ -116,3 +117,27 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"),
                         listed(F.col("personal_data")).alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of all documents without the lines that three or more of them hold."""
+    cleaned = repeated_lines.without_repeated_lines(_documents(spark, source_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped",
+                          F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings along their eight leading components, one row for each of them."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, "
+                                         "whitened double, explained double, identity_error double")
+    found = staged(whitening.with_whitened(vectors, model).where("whitened IS NOT NULL")
+                   .select("vec_id", "whitened.*"), "whitened")
+    error = whitening.identity_error(found.select("values"), len(model.variances))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("values")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"), F.lit(error).alias("identity_error"))
