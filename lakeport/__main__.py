@@ -14,7 +14,7 @@ settings (master, ``spark.checkpoint.dir``) come from spark-submit.
 import argparse
 import sys
 
-from lakeport.plans import arrival_reports, code_lists, demographics, lake, profiling
+from lakeport.plans import arrival_reports, code_lists, demographics, lake, merged_fact, profiling
 
 JOBS = {
     "weekly_arrivals": arrival_reports.weekly_arrivals,
@@ -81,7 +81,8 @@ JOBS = {
     "demographics_table": lake.demographics_table,
     "immigration_table": lake.immigration_table,
     "city_table": lake.city_table,
-    "immigration_merge": lake.immigration_merge,
+    "immigration_merge": merged_fact.immigration_merge,
+    "fact_change_feed": merged_fact.fact_change_feed,
     "check_primary_key": lake.check_primary_key,
     "arrivals_ingest": lake.arrivals_ingest,
     "incremental_refresh": lake.incremental_refresh,

@@ -1,5 +1,5 @@
-"""Lake jobs: build the six tables, check their keys, write them; merge,
-refresh and land the arrival fact.
+"""Lake jobs: build the six tables, check their keys, write them; refresh and
+land the arrival fact.
 
 Jobs take ``(spark, source_dir)``: ``source_dir`` holds the raw tables as
 ``<name>.parquet``. Jobs that write put their output under a fresh folder in
@@ -20,7 +20,6 @@ from lakeport.plans.tables import (
 from lakeport.session import new_work_dir, shared_dir
 from lakeport.sources.raw import read_source
 from lakeport.sources.sinks import path_exists, read_table, refresh_periods, write_table
-from lakeport.sources.snapshots import commit, latest_snapshot, new_snapshot
 
 
 # ---------------------------------------------------------------------------
@@ -85,47 +84,6 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
         "immi_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def read_merged(spark: SparkSession, store: str, with_versions: bool = False) -> DataFrame:
-    """The latest committed snapshot of a merged fact store (empty if none)."""
-    from pyspark.sql import types as T
-    full = T.StructType([T.StructField("_file_year", T.DoubleType()), T.StructField("_file_month", T.DoubleType()),
-                         T.StructField("_filed", T.StringType())] + list(schemas.IMMIGRATION.fields))
-    snap = latest_snapshot(spark, store)
-    df = spark.read.schema(full).parquet(f"{snap}/fact") if snap else spark.createDataFrame([], full)
-    return df if with_versions else df.select(*schemas.IMMIGRATION_COLUMNS)
-
-
-def merge_into_fact(spark: SparkSession, store: str, raw_batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw monthly records into the merged fact at ``store``.
-
-    New records are inserted and older versions replaced. The merged rows are
-    written once, as a new snapshot; the key is then checked on the written
-    files (reading only the key column) and the snapshot is committed only if
-    the checks pass. Until then the previous snapshot stays current, so a
-    stopped or rejected merge changes nothing and can simply be rerun.
-    Returns the check report."""
-    shared_dir(spark)
-    current = read_merged(spark, store, with_versions=True)
-    merged = merge_latest(current.unionByName(versioned_arrivals(raw_batch)))
-    snap = new_snapshot(spark, store)
-    write_table(merged, f"{snap}/fact", mode="errorifexists")
-    keys = spark.read.schema("immi_id bigint").parquet(f"{snap}/fact")
-    report = check_key(keys, ["immi_id"]).unionByName(check_not_empty(keys)).collect()
-    failed = [r for r in report if not r["passed"]]
-    if failed:
-        raise CheckFailed(f"merge rejected, snapshot left uncommitted: {[r.asDict() for r in failed]}")
-    commit(spark, snap)
-    return spark.createDataFrame(report)
-
-
-def immigration_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The arrival fact keeping only the latest version of each record, built
-    by merging the monthly files into a stored fact."""
-    store = new_work_dir(spark, "arrival_fact")
-    merge_into_fact(spark, store, read_source(spark, source_dir, "arrivals"))
-    return read_merged(spark, store)
-
-
 # ---------------------------------------------------------------------------
 # Checks on the six tables
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeport import schemas
 from lakeport.functions.dates import from_epoch_days
-from lakeport.plans.lake import merge_into_fact
+from lakeport.plans.merged_fact import merge_into_fact
 from lakeport.plans.tables import conform_arrivals
 from lakeport.sources.sinks import path_exists, read_table
 from lakeport.sources.snapshots import commit, latest_snapshot, new_snapshot

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeport import schemas
 from lakeport.functions import calendar_columns, from_epoch_days, parse_point, split_at
 from lakeport.operators import codes, quality, transform
-from lakeport.plans import arrival_reports, lake, tables
+from lakeport.plans import arrival_reports, lake, merged_fact, tables
 from lakeport.session import new_work_dir
 from lakeport.sources import sinks
 
@@ -275,13 +275,13 @@ def test_merge_any_grouping_same_result(spark, tmp_path):
     from tests.conftest import sf_dir
     raw = spark.read.schema(schemas.ARRIVALS).parquet(os.path.join(sf_dir("sf0.001"), "arrivals.parquet"))
     all_at_once = new_work_dir(spark, "m1")
-    lake.merge_into_fact(spark, all_at_once, raw)
+    merged_fact.merge_into_fact(spark, all_at_once, raw)
     by_month = new_work_dir(spark, "m2")
     months = sorted({(r[0], r[1]) for r in raw.select("i94yr", "i94mon").distinct().collect()})
     for y, m in months + months[-2:]:
-        lake.merge_into_fact(spark, by_month, raw.filter((F.col("i94yr") == y) & (F.col("i94mon") == m)))
-    a = sorted(map(tuple, lake.read_merged(spark, all_at_once).collect()), key=str)
-    b = sorted(map(tuple, lake.read_merged(spark, by_month).collect()), key=str)
+        merged_fact.merge_into_fact(spark, by_month, raw.filter((F.col("i94yr") == y) & (F.col("i94mon") == m)))
+    a = sorted(map(tuple, merged_fact.read_merged(spark, all_at_once).collect()), key=str)
+    b = sorted(map(tuple, merged_fact.read_merged(spark, by_month).collect()), key=str)
     assert a == b and len(a) == len({r[0] for r in a})
 
 

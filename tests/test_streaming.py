@@ -3,7 +3,7 @@
 import datetime as dt
 
 from lakeport import schemas
-from lakeport.plans.lake import read_merged
+from lakeport.plans.merged_fact import read_merged
 from lakeport.session import new_work_dir
 from lakeport.streaming import arrivals as streams
 
