@@ -14,7 +14,7 @@ settings (master, ``spark.checkpoint.dir``) come from spark-submit.
 import argparse
 import sys
 
-from lakeport.plans import arrival_reports, code_lists, demographics, lake, merged_fact, profiling
+from lakeport.plans import arrival_reports, code_lists, demographics, lake, merged_fact, profiling, stored_lake
 
 JOBS = {
     "weekly_arrivals": arrival_reports.weekly_arrivals,
@@ -83,6 +83,8 @@ JOBS = {
     "city_table": lake.city_table,
     "immigration_merge": merged_fact.immigration_merge,
     "fact_change_feed": merged_fact.fact_change_feed,
+    "visitors_present_by_state": stored_lake.visitors_present_by_state,
+    "lake_relationship_check": stored_lake.lake_relationship_check,
     "check_primary_key": lake.check_primary_key,
     "arrivals_ingest": lake.arrivals_ingest,
     "incremental_refresh": lake.incremental_refresh,

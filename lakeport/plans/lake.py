@@ -12,43 +12,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeport import schemas
-from lakeport.operators.quality import CheckFailed, check_key, check_not_empty
+from lakeport.operators.codes import extract_labels
+from lakeport.operators.quality import CheckFailed, check_key, check_not_empty, enforce
 from lakeport.plans.tables import (
     arrival_columns, build_airports, build_arrivals, build_cities, build_countries, build_dates,
     build_demographics, build_regions, conform_arrivals,
 )
-from lakeport.session import new_work_dir, shared_dir
-from lakeport.sources.raw import read_source
-from lakeport.sources.sinks import path_exists, read_table, refresh_periods, write_table
+from lakeport.session import new_work_dir
+from lakeport.sources.raw import read_delimited, read_label_files, read_source
+from lakeport.sources.sinks import path_exists, read_table, refresh_periods, remove_folder, write_table
 
 
 # ---------------------------------------------------------------------------
-# Single tables
+# The lake's tables: key, partition columns and declared schema
+
+LAKE_KEYS = [
+    ("airport", "airport_id", ("region",)),
+    ("country", "country_name", ()),
+    ("region", "country_state", ()),
+    ("demographics", "id", ("state_code",)),
+    ("immigration", "immi_id", ("residency", "arrival_state")),
+    ("date", "date", ("month",)),
+]
+PARTITIONS = {name: parts for name, _, parts in LAKE_KEYS}
+SCHEMAS = {"airport": schemas.AIRPORT, "country": schemas.COUNTRY, "region": schemas.REGION,
+           "demographics": schemas.DEMOGRAPHICS, "immigration": schemas.IMMIGRATION, "date": schemas.DATES,
+           "code_list": schemas.CODE_LIST}
+
+
+def lake_path(lake_dir: str, name: str) -> str:
+    return f"{lake_dir.rstrip('/')}/{name}_table.parquet"
+
+
+def read_lake_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
+    """A table of a stored lake, with its declared schema and its values as they were written."""
+    return read_table(spark, lake_path(lake_dir, name), SCHEMAS[name], PARTITIONS.get(name, ()))
+
+
+def store_table(df: DataFrame, name: str, lake_dir: str, enforced: bool = True) -> DataFrame:
+    """Check a table's key, store the report and then the table, and read the table back.
+
+    Nothing but the report is stored when ``enforced`` and the key has NULLs or repeats.
+    The rows are built once: the check and the write read the same intermediate copy."""
+    spark, key = df.sparkSession, next(k for n, k, _ in LAKE_KEYS if n == name)
+    copy = new_work_dir(spark, f"{name}_rows")
+    try:
+        df.write.parquet(f"{copy}/rows")
+        rows = spark.read.schema(df.schema).parquet(f"{copy}/rows")
+        write_table(check_key(rows, [key]), f"{lake_dir}/{name}_checks")
+        if enforced:
+            enforce(spark.read.parquet(f"{lake_dir}/{name}_checks"))
+        write_table(rows, lake_path(lake_dir, name), partition_by=PARTITIONS[name])
+    finally:
+        remove_folder(spark, copy)
+    return read_lake_table(spark, lake_dir, name)
 
 
 def airport_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Home-country airport dimension."""
-    return build_airports(read_source(spark, source_dir, "airport_codes"))
+    """Home-country airport dimension, checked and stored by region."""
+    return store_table(build_airports(read_source(spark, source_dir, "airport_codes")), "airport",
+                       new_work_dir(spark, "lake"))
 
 
 def country_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Country dimension."""
-    return build_countries(read_source(spark, source_dir, "country_codes"))
+    """Country dimension, checked and stored."""
+    return store_table(build_countries(read_source(spark, source_dir, "country_codes")), "country",
+                       new_work_dir(spark, "lake"))
 
 
 def region_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Home-country state dimension."""
-    return build_regions(read_source(spark, source_dir, "subdivisions"))
+    """Home-country state dimension, checked and stored."""
+    return store_table(build_regions(read_source(spark, source_dir, "subdivisions")), "region",
+                       new_work_dir(spark, "lake"))
 
 
 def demographics_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """City demographics fact with typed numbers and a generated id."""
-    return build_demographics(read_source(spark, source_dir, "city_demographics"))
+    """City demographics fact with typed numbers and a generated id, checked and stored by state."""
+    return store_table(build_demographics(read_source(spark, source_dir, "city_demographics")), "demographics",
+                       new_work_dir(spark, "lake"))
 
 
 def immigration_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Arrival fact, whole-row deduplicated (corrected records keep each version)."""
-    return build_arrivals(read_source(spark, source_dir, "arrivals"))
+    """Arrival fact, whole-row deduplicated, stored by residency and state. Corrected
+    records keep each version, so the key check is stored but not enforced."""
+    return store_table(build_arrivals(read_source(spark, source_dir, "arrivals")), "immigration",
+                       new_work_dir(spark, "lake"), enforced=False)
 
 
 def city_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,26 +135,16 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Checks on the six tables
 
-LAKE_KEYS = [
-    ("airport", "airport_id", ("region",)),
-    ("country", "country_name", ()),
-    ("region", "country_state", ()),
-    ("demographics", "id", ("state_code",)),
-    ("immigration", "immi_id", ("residency", "arrival_state")),
-    ("date", "date", ("month",)),
-]
-
-
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Not-null and uniqueness of the key of each of the six tables as the
     builders shape them (the published fact keeps corrected versions, so its
     key can repeat). Reports only; nothing is raised."""
     tables = {
-        "airport": airport_table(spark, source_dir),
-        "country": country_table(spark, source_dir),
-        "region": region_table(spark, source_dir),
-        "demographics": demographics_table(spark, source_dir),
-        "immigration": immigration_table(spark, source_dir),
+        "airport": build_airports(read_source(spark, source_dir, "airport_codes")),
+        "country": build_countries(read_source(spark, source_dir, "country_codes")),
+        "region": build_regions(read_source(spark, source_dir, "subdivisions")),
+        "demographics": build_demographics(read_source(spark, source_dir, "city_demographics")),
+        "immigration": build_arrivals(read_source(spark, source_dir, "arrivals")),
         "date": build_dates(spark),
     }
     out = None
@@ -117,46 +155,79 @@ def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def build_lake(spark: SparkSession, sources: dict, output: str, mode: str = "errorifexists") -> DataFrame:
-    """Read the five raw sources, build the six tables, check each (non-empty,
-    key non-NULL and unique), then write them all.
-
-    ``sources`` maps raw table names to DataFrames. No table is written unless
-    every check passes, and with ``mode='errorifexists'`` the job fails before
-    any work if an output table already exists. The fact keeps the latest
-    version of each record (so its key holds over many monthly files). Each
-    built table is cut from its lineage by a checkpoint in the shared folder,
-    so the checks (all in one job) and the write read the same rows. Returns
-    one summary row per table."""
-    targets = {name: f"{output.rstrip('/')}/{name}_table.parquet" for name, _, _ in LAKE_KEYS}
+def build_tables(spark: SparkSession, sources: dict) -> dict:
+    """The lake's tables by name, as far as ``sources`` (raw tables by name) has what they
+    need. The fact keeps the latest version of each record, so its key holds over many
+    monthly files; the calendar needs no source."""
+    builders = {
+        "airport": ("airport_codes", build_airports),
+        "country": ("country_codes", build_countries),
+        "region": ("subdivisions", build_regions),
+        "demographics": ("city_demographics", build_demographics),
+        "immigration": ("arrivals", lambda raw: merge_latest(versioned_arrivals(raw)).select(
+            *schemas.IMMIGRATION_COLUMNS)),
+        "code_list": ("label_files", extract_labels),
+    }
+    built = {name: build(sources[source]) for name, (source, build) in builders.items() if source in sources}
+    return built | {"date": build_dates(spark)}
+
+
+def store_lake(spark: SparkSession, tables: dict, output: str, mode: str = "errorifexists") -> dict:
+    """Check all tables (non-empty, key non-NULL and unique), then write them; rows by table.
+
+    No table is written unless every check passes, and with ``mode='errorifexists'`` the
+    job fails before any work if an output table already exists. Each table is built once
+    into an intermediate copy, which the checks (all in one job) and the write read."""
     if mode == "errorifexists":
-        existing = [p for p in targets.values() if path_exists(spark, p)]
+        existing = [p for p in (lake_path(output, name) for name in tables) if path_exists(spark, p)]
         if existing:
             raise FileExistsError(f"output exists: {existing}; pass mode='overwrite' to replace it")
-    shared_dir(spark)
-    built = {
-        "airport": build_airports(sources["airport_codes"]),
-        "country": build_countries(sources["country_codes"]),
-        "region": build_regions(sources["subdivisions"]),
-        "demographics": build_demographics(sources["city_demographics"]),
-        "immigration": merge_latest(versioned_arrivals(sources["arrivals"])).select(*schemas.IMMIGRATION_COLUMNS),
-        "date": build_dates(spark),
-    }
-    built = {k: v.checkpoint() for k, v in built.items()}
-    reports = None
-    for name, key, _ in LAKE_KEYS:
-        r = (check_key(built[name], [key]).unionByName(check_not_empty(built[name]))
-             .withColumn("table_name", F.lit(name)))
-        reports = r if reports is None else reports.unionByName(r)
-    rows = reports.collect()
-    failed = [r.asDict() for r in rows if not r["passed"]]
-    if failed:
-        raise CheckFailed(f"lake not written, checks failed: {failed}")
-    summary = [(name, int(next(r["n_rows"] for r in rows if r["table_name"] == name and r["check_name"] == "not_null")),
-                key, True) for name, key, _ in LAKE_KEYS]
-    for name, _, parts in LAKE_KEYS:
-        write_table(built[name], targets[name], partition_by=list(parts) or None, mode=mode)
-    return spark.createDataFrame(summary, "table_name string, n_rows bigint, key_column string, passed boolean")
+    keys = {name: [key] for name, key, _ in LAKE_KEYS} | {"code_list": ["source", "format_name", "code"]}
+    copy = new_work_dir(spark, "lake_rows")
+    try:
+        built, reports = {}, None
+        for name, df in tables.items():
+            df.write.parquet(f"{copy}/{name}")
+            built[name] = spark.read.schema(df.schema).parquet(f"{copy}/{name}")
+            r = (check_key(built[name], keys[name]).unionByName(check_not_empty(built[name]))
+                 .withColumn("table_name", F.lit(name)))
+            reports = r if reports is None else reports.unionByName(r)
+        rows = reports.collect()
+        failed = [r.asDict() for r in rows if not r["passed"]]
+        if failed:
+            raise CheckFailed(f"lake not written, checks failed: {failed}")
+        for name, df in built.items():
+            write_table(df, lake_path(output, name), partition_by=PARTITIONS.get(name), mode=mode)
+    finally:
+        remove_folder(spark, copy)
+    return {r["table_name"]: r["n_rows"] for r in rows if r["check_name"] == "not_null"}
+
+
+def build_lake(spark: SparkSession, sources: dict, output: str, mode: str = "errorifexists") -> DataFrame:
+    """Build the six tables from the raw ones (``sources``, by name), check and write them
+    as ``store_lake`` does; one summary row per table."""
+    tables = build_tables(spark, {name: df for name, df in sources.items() if name != "label_files"})
+    rows = store_lake(spark, tables, output, mode)
+    return spark.createDataFrame([(name, rows[name], key, True) for name, key, _ in LAKE_KEYS],
+                                 "table_name string, n_rows bigint, key_column string, passed boolean")
+
+
+def build_lake_from_files(spark: SparkSession, files: dict, arrivals: DataFrame, output: str,
+                          mode: str = "errorifexists") -> DataFrame:
+    """Build the lake and the code lists from delimited files, label texts and monthly records.
+
+    ``files`` maps airport_codes, country_codes, subdivisions and city_demographics to
+    delimited files with their publishers' headers, and label_files to a folder of label
+    texts. All seven tables are checked and written as ``store_lake`` does. Returns per
+    table the rows (for the code lists: files) read and the rows written."""
+    sources = {name: read_delimited(spark, path, name) for name, path in files.items() if name != "label_files"}
+    sources |= {"label_files": read_label_files(spark, files["label_files"]), "arrivals": arrivals}
+    rows = store_lake(spark, build_tables(spark, sources), output, mode)
+    read = {name: df.count() for name, df in sources.items()}
+    of = {"airport": "airport_codes", "country": "country_codes", "region": "subdivisions",
+          "demographics": "city_demographics", "immigration": "arrivals", "code_list": "label_files"}
+    return spark.createDataFrame([(name, read[of[name]] if name in of else 0, n) for name, n in rows.items()],
+                                 "table_name string, source_rows bigint, n_rows bigint")
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> dict:
@@ -226,7 +297,8 @@ def partitioned_fact_readback(spark: SparkSession, source_dir: str) -> DataFrame
     """Write the fact partitioned by residency then arrival state and read it
     back with its declared schema; values come back unchanged."""
     path = f"{new_work_dir(spark, 'fact_readback')}/immigration"
-    write_table(immigration_table(spark, source_dir), path, partition_by=["residency", "arrival_state"])
+    write_table(build_arrivals(read_source(spark, source_dir, "arrivals")), path,
+                partition_by=["residency", "arrival_state"])
     return read_table(spark, path, schemas.IMMIGRATION, ["residency", "arrival_state"])
 
 

@@ -38,6 +38,10 @@ COUNTRY_CODES = _struct([("name", _S), ("code", _S)])
 
 SUBDIVISIONS = _struct([(c, _S) for c in ("country_code", "subdivision_name", "code", "category")])
 
+# Later entries of admitted travellers, one row per entry.
+REENTRIES = _struct([("reentry_id", T.LongType()), ("cicid", T.LongType()), ("arrdate", _D),
+                     ("i94port", _S), ("i94mode", _D)])
+
 LABEL_FILES = _struct([("file_name", _S), ("content", _S)])
 
 RAW = {
@@ -47,6 +51,7 @@ RAW = {
     "country_codes": COUNTRY_CODES,
     "subdivisions": SUBDIVISIONS,
     "label_files": LABEL_FILES,
+    "reentries": REENTRIES,
 }
 
 # Conformed raw arrivals: ids bigint, codes and counts int, day numbers and
@@ -84,6 +89,8 @@ IMMIGRATION = _struct([
     ("birth_year", T.IntegerType()), ("gender", _S), ("airline", _S), ("flight_number", _S),
     ("visa_type", _S)])
 
+CODE_LIST = _struct([("source", _S), ("format_name", _S), ("code", _S), ("label", _S)])
+
 DATES = _struct([
     ("date", T.DateType()), ("day", T.IntegerType()), ("week", T.IntegerType()),
     ("month", T.IntegerType()), ("year", T.IntegerType()), ("weekday", T.IntegerType())])

@@ -1,6 +1,7 @@
 """Parquet sinks: plain, partitioned and period-refresh writes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,20 @@ def _flag_empty_text(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.withColumns(flags) if flags else df
 
 
+@contextmanager
+def _own_tasks(spark) -> Iterator[None]:
+    """Within this block, adaptive execution doesn't merge small tasks. Writing many
+    folders costs time per file, not per row, and so needs many tasks; large ones are
+    still split."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = None,
                 mode: str = "errorifexists", sort_within: Sequence[str] = None) -> None:
     """Write a table as Parquet, optionally one directory per partition value.
@@ -41,8 +56,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = None,
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with _own_tasks(df.sparkSession):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
 
 
 def refresh_periods(df: DataFrame, path: str, period_cols: Sequence[str],
