@@ -2,6 +2,8 @@
 
     python -m lakeport build-lake --source RAW_DIR --output LAKE_DIR [--overwrite]
     python -m lakeport run JOB --source RAW_DIR --output OUT_DIR
+    python -m lakeport report REPORT --lake LAKE_DIR --output OUT_DIR
+    python -m lakeport merge --source RAW_DIR --output STORE_DIR
     python -m lakeport refresh --source RAW_DIR --output FACT_DIR
     python -m lakeport stream KIND --landing DIR --output DIR --checkpoint DIR [--continuous]
     python -m lakeport list
@@ -14,7 +16,9 @@ settings (master, ``spark.checkpoint.dir``) come from spark-submit.
 import argparse
 import sys
 
-from lakeport.plans import arrival_reports, code_lists, demographics, lake, merged_fact, profiling, stored_lake
+from lakeport.plans import (
+    arrival_reports, code_lists, demographics, lake, merged_fact, port_places, profiling, stored_lake, travellers,
+)
 
 JOBS = {
     "weekly_arrivals": arrival_reports.weekly_arrivals,
@@ -85,6 +89,10 @@ JOBS = {
     "fact_change_feed": merged_fact.fact_change_feed,
     "visitors_present_by_state": stored_lake.visitors_present_by_state,
     "lake_relationship_check": stored_lake.lake_relationship_check,
+    "repeat_visitors_by_country": travellers.repeat_visitors_by_country,
+    "busiest_month_by_port": travellers.busiest_month_by_port,
+    "port_city_profile": port_places.port_city_profile,
+    "port_state_race_composition": port_places.port_state_race_composition,
     "check_primary_key": lake.check_primary_key,
     "arrivals_ingest": lake.arrivals_ingest,
     "incremental_refresh": lake.incremental_refresh,
@@ -103,6 +111,13 @@ def parse(argv):
     r.add_argument("job", choices=sorted(JOBS))
     r.add_argument("--source", required=True)
     r.add_argument("--output", required=True)
+    q = sub.add_parser("report", help="run one report on a stored lake and write its result as Parquet")
+    q.add_argument("report", choices=sorted(stored_lake.REPORTS))
+    q.add_argument("--lake", required=True)
+    q.add_argument("--output", required=True)
+    m = sub.add_parser("merge", help="merge the file months present in the arrivals source into a stored fact")
+    m.add_argument("--source", required=True)
+    m.add_argument("--output", required=True)
     f = sub.add_parser("refresh", help="load or reload the file months present in the arrivals source")
     f.add_argument("--source", required=True)
     f.add_argument("--output", required=True)
@@ -129,6 +144,11 @@ def main(argv=None):
         out.show(truncate=False)
     elif args.command == "run":
         JOBS[args.job](spark, args.source).write.mode("errorifexists").parquet(args.output)
+    elif args.command == "report":
+        stored_lake.REPORTS[args.report](spark, args.lake).write.mode("errorifexists").parquet(args.output)
+    elif args.command == "merge":
+        from lakeport.sources.raw import read_source
+        merged_fact.merge_into_fact(spark, args.output, read_source(spark, args.source, "arrivals")).show(truncate=False)
     elif args.command == "refresh":
         from lakeport.sources.raw import read_source
         lake.refresh_months(read_source(spark, args.source, "arrivals"), args.output)

@@ -49,11 +49,17 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 
 def distinct_profile(df: DataFrame) -> DataFrame:
-    """Exact distinct values of every column in one job; NULL counts as one
-    value, NaN is one value apart from NULL, text compares exactly."""
-    aggs = [(F.count_distinct(F.col(c)) + _has_null(F.col(c))).alias(c)
-            for c in df.columns]
-    return _unpivot(df.agg(*aggs), df.columns, "n_distinct")
+    """Exact distinct values of every column; NULL counts as one value, NaN is one
+    value apart from NULL, text compares exactly.
+
+    Each column is read and folded on its own, so no row is copied and a columnar
+    source is read once in all."""
+    counts = None
+    for name in df.columns:
+        values = df.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count(F.lit(1)))
+        count = values.agg(F.count(F.lit(1)).alias("n_distinct")).select(F.lit(name).alias("column_name"), "n_distinct")
+        counts = count if counts is None else counts.union(count)
+    return counts
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -393,8 +393,10 @@ def port_mode_purpose_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     cur = current(spark, source_dir, CUBE_COLS).select(
         F.col("i94port").alias("entry_port"), whole_int("i94mode").alias("transportation"),
         whole_int("i94visa").alias("travel_purpose"))
-    return (cur.cube("entry_port", "transportation", "travel_purpose")
-            .agg(F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias("arrivals")))
+    # Counted first: the cube then copies one row per combination, not every record.
+    counts = cur.groupBy("entry_port", "transportation", "travel_purpose").agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.cube("entry_port", "transportation", "travel_purpose")
+            .agg(F.grouping_id().cast("int").alias("level"), F.sum("_n").alias("arrivals")))
 
 
 PORT_MODE_PURPOSE_CUBE_SQL = f"""
@@ -494,10 +496,15 @@ FROM r GROUP BY residency
 
 
 def busiest_period_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each entry port's busiest ISO week (week-numbering year and week) by
-    fact rows, keeping ties. The per-port window runs on the weekly
-    aggregate, so it holds at most one row per week of the port."""
-    f = fact(spark, source_dir).filter(F.col("arrival_date").isNotNull())
+    """Each entry port's busiest ISO week by fact rows, keeping ties."""
+    return busiest_weeks(fact(spark, source_dir))
+
+
+def busiest_weeks(fact_df: DataFrame) -> DataFrame:
+    """Each entry port's ISO week (week-numbering year and week) with most fact
+    rows; ties all appear. The per-port window runs on the weekly aggregate, so
+    it holds at most one row per week of the port."""
+    f = fact_df.filter(F.col("arrival_date").isNotNull())
     weekly = f.groupBy("entry_port", F.expr("extract(YEAROFWEEK FROM arrival_date)").cast("int").alias("week_year"),
                        F.weekofyear("arrival_date").alias("week")).agg(F.count(F.lit(1)).alias("arrivals"))
     w = Window.partitionBy("entry_port")
@@ -601,6 +608,12 @@ def weekly_port_counts(cur: DataFrame) -> DataFrame:
             .groupBy("entry_port", _week_start("_d").alias("week_start")).agg(F.count(F.lit(1)).alias("arrivals")))
 
 
+def finished_weeks(weekly: DataFrame, last_day) -> DataFrame:
+    """Weeks (from Monday) that end by ``last_day``, the last day with records. A week
+    that has only begun would pull every trend down."""
+    return weekly.filter(F.date_add("week_start", 6) <= F.lit(last_day).cast("date"))
+
+
 def forecast_weekly(weekly: DataFrame, history_weeks: int = 52, horizon: int = 4) -> DataFrame:
     """Least-squares trend per port over the ``history_weeks`` weeks ending at
     the last week in the data (weeks without arrivals count as zero), then
@@ -631,9 +644,10 @@ def forecast_weekly(weekly: DataFrame, history_weeks: int = 52, horizon: int = 4
 
 def arrival_volume_forecast(spark: SparkSession, source_dir: str, history_weeks: int = 52, horizon: int = 4) -> DataFrame:
     """Weekly arrivals per entry port forecast ``horizon`` weeks past the last
-    week of current records, from a linear trend over the past year."""
+    whole week of current records, from a linear trend over the past year."""
     cur = current(spark, source_dir, ["i94port", "arrdate"])
-    return forecast_weekly(weekly_port_counts(cur), history_weeks, horizon)
+    last_day = cur.agg(F.max(_day("arrdate"))).first()[0]
+    return forecast_weekly(finished_weeks(weekly_port_counts(cur), last_day), history_weeks, horizon)
 
 
 OVERSTAY_RATE_COLS = ["i94res", "dtaddto", "depdate"]

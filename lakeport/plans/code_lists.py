@@ -193,12 +193,17 @@ def arrival_state_bucketed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_origin_countries(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k countries of residence with most fact rows, ties by code, with labels."""
+    return top_origins(build_arrivals(read_source(spark, source_dir, "arrivals")), current_catalog(spark, source_dir), k)
+
+
+def top_origins(fact: DataFrame, current_labels: DataFrame, k: int = 10) -> DataFrame:
+    """The k residences with most rows of ``fact``, ties by code, with their labels from
+    one edition's code lists."""
     from pyspark.sql import Window
-    fact = build_arrivals(read_source(spark, source_dir, "arrivals"))
     counts = (fact.filter(F.col("residency").isNotNull()).groupBy("residency")
               .agg(F.count(F.lit(1)).alias("arrivals")))
     top = counts.orderBy(F.desc("arrivals"), "residency").limit(k)
-    labels = (code_list(current_catalog(spark, source_dir), COUNTRY_LIST).groupBy("code")
+    labels = (code_list(current_labels, COUNTRY_LIST).groupBy("code")
               .agg(F.max("label").alias("country_label")))
     named = top.join(labels, top["residency"].cast("string") == labels["code"], "left")
     # The window ranks only the k rows kept by the limit.

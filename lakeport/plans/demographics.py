@@ -26,11 +26,15 @@ def state_city_population(demographics: DataFrame) -> DataFrame:
 def arrivals_vs_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per destination state and race group: fact rows beside population,
     foreign-born share and race share."""
-    demo = build_demographics(read_source(spark, source_dir, "city_demographics"))
+    return state_race_arrivals(build_arrivals(read_source(spark, source_dir, "arrivals")),
+                               build_demographics(read_source(spark, source_dir, "city_demographics")))
+
+
+def state_race_arrivals(fact: DataFrame, demo: DataFrame) -> DataFrame:
+    """Rows of ``fact`` per destination state beside the race groups of its cities."""
     states = state_city_population(demo)
     races = demo.groupBy("state_code", "race").agg(F.sum("race_population").cast("bigint").alias("race_population"))
-    arrivals = (build_arrivals(read_source(spark, source_dir, "arrivals"))
-                .groupBy(F.col("arrival_state").alias("state_code")).agg(F.count(F.lit(1)).alias("_n")))
+    arrivals = (fact.groupBy(F.col("arrival_state").alias("state_code")).agg(F.count(F.lit(1)).alias("_n")))
     out = races.join(states, "state_code", "left").join(arrivals, "state_code", "left")
     pop = F.col("population")
     return out.select(
@@ -42,10 +46,14 @@ def arrivals_vs_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
 def airline_origin_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per destination state, carrier and residence, beside the
     state's city population (NULL without demographics)."""
-    demo = build_demographics(read_source(spark, source_dir, "city_demographics"))
+    return state_airline_origins(build_arrivals(read_source(spark, source_dir, "arrivals")),
+                                 build_demographics(read_source(spark, source_dir, "city_demographics")))
+
+
+def state_airline_origins(fact: DataFrame, demo: DataFrame) -> DataFrame:
+    """Rows of ``fact`` per destination state, carrier and residence, beside the state's people."""
     pop = state_city_population(demo).select(F.col("state_code").alias("_state"), "population")
-    flows = (build_arrivals(read_source(spark, source_dir, "arrivals"))
-             .groupBy("arrival_state", "airline", "residency").agg(F.count(F.lit(1)).alias("arrivals")))
+    flows = fact.groupBy("arrival_state", "airline", "residency").agg(F.count(F.lit(1)).alias("arrivals"))
     j = flows.join(pop, flows["arrival_state"] == pop["_state"], "left")
     return j.select("arrival_state", "airline", "residency", "arrivals", F.col("population").alias("state_population"))
 

@@ -63,9 +63,21 @@ def duplicate_guard(spark: SparkSession, df: DataFrame, table_name: str, report_
 
 
 def arrivals_duplicate_guard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fail the run when any whole arrival row repeats, after writing the report."""
-    return duplicate_guard(spark, read_source(spark, source_dir, "arrivals"), "arrivals",
-                           f"{new_work_dir(spark, 'duplicate_guard')}/report")
+    """Run the guard on the arrivals and return the report that it has stored, whether
+    or not the run failed on repeated rows."""
+    report = f"{new_work_dir(spark, 'duplicate_guard')}/report"
+    try:
+        duplicate_guard(spark, read_source(spark, source_dir, "arrivals"), "arrivals", report)
+    except CheckFailed:
+        pass  # the report tells
+    return spark.read.parquet(report)
+
+
+ARRIVALS_DUPLICATE_GUARD_SQL = """
+WITH n AS (SELECT (SELECT count(*) FROM arrivals) AS n_rows,
+                  (SELECT count(*) FROM arrivals) - (SELECT count(*) FROM (SELECT DISTINCT * FROM arrivals)) AS n_violations)
+SELECT 'no_duplicate_rows' AS check_name, 'arrivals' AS table_name, n_rows, n_violations, n_violations = 0 AS passed FROM n
+"""
 
 
 CITY_TOTALS = ["median_age", "male_population", "female_population", "total_population",

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeport.functions.dates import SAS_EPOCH
+from lakeport.operators.codes import latest_edition
+from lakeport.plans.arrival_reports import arrivals_by_calendar, busiest_weeks
+from lakeport.plans.code_lists import top_origins
+from lakeport.plans.demographics import state_airline_origins, state_race_arrivals
 from lakeport.plans.lake import (
     AIRPORT_TABLE_SQL, DEMOGRAPHIC_ROWS_SQL, IMMIGRATION_MERGE_SQL, REGION_TABLE_SQL, build_tables, read_lake_table,
     store_lake,
@@ -21,6 +25,34 @@ RELATIONSHIPS = [
 ]
 
 
+def weekly_arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Arrivals per ISO week number."""
+    return arrivals_by_calendar(read_lake_table(spark, lake_dir, "immigration"), read_lake_table(spark, lake_dir, "date"))
+
+
+def busiest_period_by_port(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each entry port's busiest ISO week, keeping ties."""
+    return busiest_weeks(read_lake_table(spark, lake_dir, "immigration"))
+
+
+def top_origin_countries(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The ten countries of residence with most arrivals, named by the lake's code lists."""
+    return top_origins(read_lake_table(spark, lake_dir, "immigration"),
+                       latest_edition(read_lake_table(spark, lake_dir, "code_list")))
+
+
+def arrivals_vs_demographics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Arrivals per destination state beside its race groups."""
+    return state_race_arrivals(read_lake_table(spark, lake_dir, "immigration"),
+                               read_lake_table(spark, lake_dir, "demographics"))
+
+
+def airline_origin_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Arrivals per destination state, carrier and residence."""
+    return state_airline_origins(read_lake_table(spark, lake_dir, "immigration"),
+                                 read_lake_table(spark, lake_dir, "demographics"))
+
+
 def relationship_check(spark: SparkSession, lake_dir: str, relationships=tuple(RELATIONSHIPS)) -> DataFrame:
     """How many rows of a stored lake have no partner, for each relationship.
 
@@ -42,6 +74,17 @@ def relationship_check(spark: SparkSession, lake_dir: str, relationships=tuple(R
     return report
 
 
+# Reports that take a stored lake's folder.
+REPORTS = {
+    "weekly_arrivals": weekly_arrivals,
+    "busiest_period_by_port": busiest_period_by_port,
+    "top_origin_countries": top_origin_countries,
+    "arrivals_vs_demographics": arrivals_vs_demographics,
+    "airline_origin_by_state": airline_origin_by_state,
+    "relationship_check": relationship_check,
+}
+
+
 def lake_relationship_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store a lake, then check that its tables join."""
     lake_dir = new_work_dir(spark, "lake")

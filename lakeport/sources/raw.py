@@ -56,8 +56,9 @@ def read_delimited(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_label_files(spark: SparkSession, path: str) -> DataFrame:
     """The code-label texts of a folder, one row per file, line ends as they are."""
-    texts = spark.read.text(path, wholetext=True)
-    return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    # Spark gives the name as in a URL, where only '+' stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path, wholetext=True).select(name.alias("file_name"), F.col("value").alias("content"))
 
 
 def register_views(tables: dict) -> None:

@@ -6,7 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["arrivals", "airport_codes", "city_demographics", "country_codes", "subdivisions", "label_files"]
+RAW_TABLES = ["arrivals", "airport_codes", "city_demographics", "country_codes", "subdivisions", "label_files",
+              "reentries"]
 
 
 def data_root() -> str:

@@ -110,7 +110,11 @@ def test_sample_size_and_months(spark, duck, sf):
 
 @pytest.mark.parametrize("sf", ["sf0.01"])
 def test_forecast_matches_dense_least_squares(spark, sf):
-    weekly = ar.weekly_port_counts(ar.current(spark, sf_dir(sf), ["i94port", "arrdate"])).toPandas()
+    records = ar.current(spark, sf_dir(sf), ["i94port", "arrdate"])
+    weekly = ar.weekly_port_counts(records).toPandas()
+    # The last week counts only if records reach its Sunday.
+    last_day = records.selectExpr("date_add(date '1960-01-01', cast(max(nullif(arrdate, double('NaN'))) AS int))").first()[0]
+    weekly = weekly[[(last_day - start).days >= 6 for start in weekly.week_start]]
     last = weekly.week_start.max()
     got = ar.arrival_volume_forecast(spark, sf_dir(sf), 52, 4).toPandas()
     for port in weekly.entry_port.value_counts().index[:5]:
