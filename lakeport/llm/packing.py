@@ -104,9 +104,11 @@ def pack(pieces: DataFrame, key: list[str], capacity: Capacity | None = None,
     ``key`` names columns that tell rows apart; rows equal in all of them still
     get places of their own. Sequences are filled without gaps from offset 0.
     Rows of length 0 take no place: sequence and offset are NULL, as for a NULL
-    length. ``pieces`` is read more than once, so pass a stored table.
+    length. Columns named ``sequence_id`` and ``offset`` are replaced. ``pieces`` is read
+    more than once, so pass a stored table; wide rows are better joined to their places
+    afterwards, as ``packed_documents`` does.
     """
-    capacity = capacity or Capacity()
+    capacity, pieces = capacity or Capacity(), pieces.drop("sequence_id", "offset")
     groups = (pieces.where("length > 0").groupBy(F.col("length").cast("long").alias("length"))
               .count().toPandas())
     counts = np.zeros(capacity.tokens + 1, np.int64)
@@ -118,13 +120,14 @@ def pack(pieces: DataFrame, key: list[str], capacity: Capacity | None = None,
             for length, run in plan.groupby("length")}
 
     n_groups = int(counts.max()) // GROUP_ROWS + 1
-    numbered = pieces.withColumn("_group", F.pmod(F.xxhash64(*key), F.lit(n_groups)))
-    sizes = numbered.where("length > 0").groupBy("length", "_group").count()
-    before = sizes.select("length", "_group", (F.sum("count").over(
-        Window.partitionBy("length").orderBy("_group")) - F.col("count")).alias("_before"))
-    ranked = (numbered.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("length", "_group").orderBy(*key)) - 1)
-        .join(before, ["length", "_group"], "left"))
+    numbered = pieces.select(F.struct("*").alias("piece"), "length",
+                             F.pmod(F.xxhash64(*key), F.lit(n_groups)).alias("group"))
+    sizes = numbered.where("length > 0").groupBy("length", "group").count()
+    before = sizes.select("length", "group", (F.sum("count").over(
+        Window.partitionBy("length").orderBy("group")) - F.col("count")).alias("before"))
+    ranked = (numbered.withColumn("rank", F.row_number().over(
+        Window.partitionBy("length", "group").orderBy(*[F.col("piece")[c] for c in key])) - 1)
+        .join(before, ["length", "group"], "left"))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -138,11 +141,10 @@ def pack(pieces: DataFrame, key: list[str], capacity: Capacity | None = None,
                 out[rows, 1] = offset[run]
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    placed = ranked.withColumn("_place", place("length", F.col("_rank") + F.coalesce("_before", F.lit(0))))
-    has_place = F.col("length") > 0
-    return placed.select(
-        *pieces.columns, F.when(has_place, F.col("_place.sequence_id")).alias("sequence_id"),
-        F.when(has_place, F.col("_place.offset")).alias("offset"))
+    placed = ranked.select("piece", "length", place(
+        "length", F.col("rank") + F.coalesce("before", F.lit(0))).alias("place"))
+    return placed.select("piece.*", *[F.when(F.col("length") > 0, F.col("place")[c]).alias(c)
+                                      for c in ("sequence_id", "offset")])
 
 
 def cut(tokens: DataFrame, most: int) -> DataFrame:
@@ -169,4 +171,6 @@ def packed_documents(tokens: DataFrame, capacity: Capacity | None = None) -> Dat
     Returns ``id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``, ``offset``.
     """
     capacity = capacity or Capacity()
-    return pack(staged(cut(tokens, capacity.tokens), "pieces"), ["id", "piece"], capacity)
+    pieces = staged(cut(tokens, capacity.tokens).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("row", "length"), ["row"], capacity).drop("length")
+    return pieces.join(places, "row").drop("row")

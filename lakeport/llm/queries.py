@@ -24,8 +24,7 @@ def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as compressed token files, each closed by id 2, and list
     what the files hold: each document's place, length and checksum."""
     docs = _documents(spark, source_dir).select(F.col("doc_id").alias("id"), "text")
-    tokens = staged(token_files.tokenized(docs, default_tokenizer(), end_id=2), "tokenized")
-    written = staged(token_files.write_token_files(tokens), "token_files")
+    written = staged(token_files.write_token_files(docs, default_tokenizer(), end_id=2), "token_files")
     return token_files.read_token_files(written).select(
         F.col("id").alias("doc_id"), "start",
         (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 1_000_000
+# Memory for the ids of known words, about, and what a word takes besides its text and ids.
+KNOWN_BYTES = 96_000_000
+ENTRY = 200
 # Words are encoded so many at a time, as the lines of one text.
 LINES = 256
 
@@ -19,9 +21,9 @@ class _Words(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        # Strings such as <|endoftext|> inside a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
-        self.line_break = self.encode(["\n"])[0]
+        # Strings such as <|endoftext|>, which have an id of their own.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_break, self.size = self.encode(["\n"])[0], 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(
@@ -29,10 +31,12 @@ class _Words(dict):
 
     def look_up(self, words: list[str]) -> list[bytes]:
         new = {w for w in words if w not in self}
-        if len(self) + len(new) > KNOWN_WORDS:
+        if new and self.size > KNOWN_BYTES:
             self.clear()
-            new = set(words)
-        self._learn(list(new))
+            new, self.size = set(words), 0
+        # Joined by line breaks, empty lines would run together.
+        self[""] = b""
+        self._learn(list(new - {""}))
         return list(map(self.__getitem__, words))
 
     def _learn(self, words: list[str]) -> None:
@@ -43,6 +47,7 @@ class _Words(dict):
             for word, end in zip(lines, (np.flatnonzero(ids == self.line_break[0]) * 4).tolist(),
                                  strict=True):
                 self[word] = coded[start:end]
+                self.size += len(word) + end - start + ENTRY
                 start = end + 4
 
 
@@ -52,13 +57,18 @@ def _words(path: str) -> _Words:
     return _Words(path)
 
 
+def vocabulary_size(tokenizer_path: str) -> int:
+    """One more than the largest id."""
+    return max(_words(tokenizer_path).tokenizer.get_vocab().values()) + 1
+
+
 def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a batch of texts in a row, and each text's number of ids.
 
     Equal to encoding every whole text by itself; NULL counts as empty. Byte-level
     BPE never joins text across a single space before a word or a single line
     break, so texts are cut there and every different word is encoded once. Texts
-    with other white space beside a cut are encoded whole.
+    with other white space beside a cut, or with a special token, are encoded whole.
     """
     known = _words(tokenizer_path)
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -71,10 +81,11 @@ def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndar
     codes = pieces.indices.to_numpy().astype(np.int64)
     words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
     bare = [w.removeprefix("\n") for w in words]
-    unsafe = np.array([not w or w[0].isspace() or w[-1].isspace() or "\r" in w for w in bare])
+    unsafe = np.array([not w or w[0].isspace() or w[-1].isspace() or "\r" in w
+                       or any(t in w for t in known.special) for w in bare])
     whole = np.logical_or.reduceat(unsafe[codes], firsts)
 
-    led = known.look_up([w if len(w) < len(p) else " " + w if not u else ""
+    led = known.look_up(["" if u else w if len(w) < len(p) else " " + w
                          for w, p, u in zip(bare, words, unsafe.tolist(), strict=True)])
     line_break = known.line_break.tobytes()
     led = [line_break + b if len(w) < len(p) else b
