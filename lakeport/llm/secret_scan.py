@@ -326,15 +326,18 @@ def with_secrets(docs: DataFrame, forest: RandomForestClassificationModel, least
 
 def redact(docs: DataFrame, forest: RandomForestClassificationModel, text_column: str = "text",
            mark: str = "[secret]") -> DataFrame:
-    """Put ``mark`` in the place of every credential; other texts stay as they are.
-
-    All go in one pass, longer ones first, so that none is cut by a part of it.
-    """
-    found = with_secrets(docs.select("*"), forest, text_column=text_column, into="_secrets")
-    literal = lambda value: F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    values = F.array_distinct(F.transform("_secrets", lambda s: s["value"]))
-    longest_first = F.reverse(F.array_sort(F.transform(values, lambda value: F.struct(
-        F.length(value).alias("length"), literal(value).alias("value")))))
-    pattern = F.array_join(F.transform(longest_first, lambda s: s["value"]), "|")
-    return found.withColumn(text_column, let(pattern, lambda p: F.when(p == "", F.col(text_column)).otherwise(
-        F.regexp_replace(F.col(text_column), p, F.lit(re.sub(r"([\\$])", r"\\\1", mark)))))).drop("_secrets")
+    """Put ``mark`` in the place of every credential; all other text stays as it is."""
+    found = with_secrets(docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text")), forest)
+    text, secrets = F.col("text"), F.col("secrets")
+    end = lambda x: F.coalesce(x["start"] + F.length(x["value"]), F.lit(0))
+
+    def with_text_before(secret: Column, k: Column) -> Column:
+        """What stands between the last credential and this one; two that overlap get one mark."""
+        last = end(F.get(secrets, k - 1))
+        return F.when(secret["start"] >= last, F.concat(
+            F.substring(text, last + 1, secret["start"] - last), F.lit(mark))).otherwise("")
+
+    rest = F.substr(text, end(F.get(secrets, F.size(secrets) - 1)) + 1)
+    clean = F.when(F.size(secrets) == 0, text).otherwise(
+        F.concat(F.array_join(F.transform(secrets, with_text_before), ""), rest))
+    return found.select(*[clean.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])

@@ -74,6 +74,22 @@ def test_secrets_without_digits_and_with_any_signs(spark):
     assert got == {given: wanted or given for given, wanted in texts.items()}
 
 
+def test_redaction_changes_nothing_but_the_found_places(spark):
+    # The keys are made up for the test.
+    forest = secret_scan.train(secret_scan.labelled_findings(spark))
+    key = "9f3b77ac01de45b2aa"
+    texts = [f"é𝄞 password={key}; commit {key}x password={key}\n{key[:9]} end", f"password={key}", None, "", "plain"]
+    df = spark.createDataFrame([(t, 1, "x") for t in texts], "text string, secrets int, `row` string")
+    found = secret_scan.with_secrets(df.select("text"), forest).collect()
+    assert found[0].secrets and found[1].secrets
+    for before, after in zip(found, secret_scan.redact(df, forest).collect(), strict=True):
+        wanted = before.text
+        for s in reversed(before.secrets):
+            wanted = wanted[:s.start] + "[secret]" + wanted[s.start + len(s.value):]
+        assert tuple(after) == (wanted, 1, "x")
+    assert secret_scan.redact(df.limit(0), forest).count() == 0
+
+
 def test_every_occurrence_of_a_secret_has_its_place(spark):
     # The key is made up for the test.
     key = "9f3b77ac01de45b2aa"
