@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Memory for the ids of known words, about, and what a word takes besides its text and ids.
-KNOWN_BYTES = 96_000_000
+KNOWN_BYTES = 64_000_000
 ENTRY = 200
 # Words are encoded so many at a time, as the lines of one text.
 LINES = 256
