@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Memory for the ids of known words, about, and what a word takes besides its text and ids.
-KNOWN_BYTES = 64_000_000
+KNOWN_BYTES = 120_000_000
 ENTRY = 200
 # Words are encoded so many at a time, as the lines of one text.
 LINES = 256
@@ -30,25 +30,27 @@ class _Words(dict):
             texts, add_special_tokens=False)]
 
     def look_up(self, words: list[str]) -> list[bytes]:
-        new = {w for w in words if w not in self}
-        if new and self.size > KNOWN_BYTES:
-            self.clear()
-            new, self.size = set(words), 0
+        new = set(words).difference(self)
         # Joined by line breaks, empty lines would run together.
         self[""] = b""
-        self._learn(list(new - {""}))
+        learnt = self._encoded(list(new - {""}))
+        if self.size > KNOWN_BYTES:  # the words met first are the frequent ones, so they stay
+            return [self[w] if w in self else learnt[w] for w in words]
+        self.update(learnt)
+        self.size += sum(len(word) + len(ids) + ENTRY for word, ids in learnt.items())
         return list(map(self.__getitem__, words))
 
-    def _learn(self, words: list[str]) -> None:
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        found = {}
         for k in range(0, len(words), LINES):
             lines = words[k:k + LINES]
             ids = self.encode(["\n".join([*lines, ""])])[0]
             coded, start = ids.tobytes(), 0
             for word, end in zip(lines, (np.flatnonzero(ids == self.line_break[0]) * 4).tolist(),
                                  strict=True):
-                self[word] = coded[start:end]
-                self.size += len(word) + end - start + ENTRY
+                found[word] = coded[start:end]
                 start = end + 4
+        return found
 
 
 @cache
