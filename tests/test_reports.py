@@ -1,6 +1,6 @@
 import pytest
 
-from lakeport.plans import arrival_reports, code_lists, demographics, lake, profiling
+from lakeport.plans import arrival_reports, code_lists, demographics, lake, merged_fact, profiling
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = {
@@ -43,7 +43,8 @@ CASES = {
     "country_table": (lake.country_table, lake.COUNTRY_TABLE_SQL),
     "region_table": (lake.region_table, lake.REGION_TABLE_SQL),
     "immigration_table": (lake.immigration_table, lake.IMMIGRATION_TABLE_SQL),
-    "immigration_merge": (lake.immigration_merge, lake.IMMIGRATION_MERGE_SQL),
+    "immigration_merge": (merged_fact.immigration_merge, lake.IMMIGRATION_MERGE_SQL),
+    "fact_change_feed": (merged_fact.fact_change_feed, merged_fact.FACT_CHANGE_FEED_SQL),
     "incremental_refresh": (lake.incremental_refresh, lake.INCREMENTAL_REFRESH_SQL),
     "arrivals_ingest": (lake.arrivals_ingest, lake.ARRIVALS_INGEST_SQL),
     "partitioned_fact_readback": (lake.partitioned_fact_readback, lake.PARTITIONED_FACT_READBACK_SQL),
