@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeport.llm.components import connected_components
 from lakeport.llm.stages import staged
-from lakeport.llm.words import mix, shingle_set
+from lakeport.llm.words import distinct, mix, shingle_set
 
 # Chance that a shingle of one text also occurs in an unrelated one. It only
 # steers the cost estimate, never which pairs are found.
@@ -27,15 +27,24 @@ COMMON_SHARE = 0.02
 SMALL_GROUP = 8
 # Comparisons of each set with others in its large groups, in every round.
 TIES = 4
+# Sums that estimate how frequent shingles are (a power of two).
+COUNTERS = 2 ** 18
+# Buckets of the counts that tell most dissimilar sets apart without their shingles.
+SKETCH = 128
 
 
 @dataclass(frozen=True)
 class Threshold:
-    """Jaccard similarity of at least ``part / whole``."""
+    """Jaccard similarity of at least ``part / whole``, which can't be below one half:
+    similar sets then lie in neighbouring size bands."""
 
     part: int
     whole: int
 
+    def __post_init__(self):
+        if not self.whole <= 2 * self.part <= 2 * self.whole:
+            raise ValueError(f"the threshold must lie between 0.5 and 1, not {self.part}/{self.whole}")
+
     def smallest_partner(self, size: int) -> int:
         return -(-size * self.part // self.whole)
 
@@ -43,6 +52,21 @@ class Threshold:
         """Most shingles in only one of two similar sets of these sizes."""
         return (size + partner) * (self.whole - self.part) // (self.whole + self.part)
 
+    def possible(self, a: dict, b: dict) -> np.ndarray:
+        """Which of the sets ``a`` and ``b``, compared in turn, may be similar.
+
+        ``size`` is a set's size, ``rest`` the number of its shingles from the shared
+        one on, in the common order, and ``sketch`` its counts of shingles per bucket.
+        The sets can't share more than the smaller rest, if they share none before, nor
+        differ by less than their counts. So no similar pair is ruled out at its first
+        shared shingle.
+        """
+        sizes = a["size"].astype(np.int64) + b["size"]
+        near = np.flatnonzero(
+            np.minimum(a["rest"], b["rest"]).astype(np.int64) * (self.whole + self.part) >= sizes * self.part)
+        apart = np.abs(a["sketch"][near].astype(np.int16) - b["sketch"][near]).sum(axis=1)
+        return near[apart <= self.difference(sizes[near], 0)]
+
     def largest_difference(self, size: int, band: int) -> int:
         """The same for a set and any partner, the smaller of both lying in ``band``."""
         partner = min(size, 2 ** (band + 1) - 1) * self.whole // self.part
@@ -85,8 +109,8 @@ def _chance(size: int, segments: int, published: int) -> float:
     return chance
 
 
-def segment_keys(shingles: np.ndarray, threshold: Threshold, plan: list[tuple[int, bool]],
-                 seed: int = 0) -> np.ndarray:
+def segment_keys(shingles: np.ndarray, threshold: Threshold,
+                 plan: list[tuple[int, bool]]) -> np.ndarray:
     """Index entries of a set: any two similar sets have one in common.
 
     A pair is cut by the plan for the size band of its smaller set, so a set
@@ -97,16 +121,13 @@ def segment_keys(shingles: np.ndarray, threshold: Threshold, plan: list[tuple[in
     size = len(shingles)
     if not size:
         return np.empty(0, np.uint64)
-    if seed:
-        shingles = np.sort(mix(shingles + np.uint64(seed)))
-    keys = []
+    keys, scattered = [], mix(shingles)
     for band in {size.bit_length() - 1, threshold.smallest_partner(size).bit_length() - 1}:
         segments, one_deletion = plan[band]
         place = ((shingles >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
         counts = np.bincount(place, minlength=segments)
         sums = np.zeros(segments, np.uint64)
         full = np.flatnonzero(counts)
-        scattered = mix(shingles)
         sums[full] = np.add.reduceat(scattered, (np.cumsum(counts) - counts)[full])
         salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64((band + 1) << 40))
         content = mix(sums + salt)
@@ -115,7 +136,7 @@ def segment_keys(shingles: np.ndarray, threshold: Threshold, plan: list[tuple[in
         else:
             most = threshold.largest_difference(size, band) + 1
             keys.append(content[np.lexsort((content, counts))[-most:]])
-    return np.unique(np.concatenate(keys))
+    return distinct(np.concatenate(keys))
 
 
 def _signatures(docs: DataFrame, length: int, threshold: Threshold, plan: list) -> DataFrame:
@@ -136,10 +157,11 @@ def _identity(shingles: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
-def _groups(entries: DataFrame, small: int) -> DataFrame:
-    """Pairs of sets that share an index entry, from rows (key, node, size, part).
+def _groups(entries: DataFrame, small: int, threshold: Threshold | None = None) -> DataFrame:
+    """Pairs of sets that share an index entry, from rows (key, node, part).
 
-    Groups of up to ``small`` sets give all their pairs of different parts. In a
+    Groups of up to ``small`` sets give all their pairs of different parts; with a
+    ``threshold`` and its columns, only those that may be similar. In a
     larger one every set is paired with one of them, another in every group, and
     ``key`` names the group. The rows are sorted by key and read as a stream, so no
     group is held whole.
@@ -147,7 +169,9 @@ def _groups(entries: DataFrame, small: int) -> DataFrame:
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, large = None, None
         for batch in batches:
-            rows = {c: batch[c].to_numpy() for c in ("key", "node", "part")}
+            rows = {c: batch[c].to_numpy() for c in batch if c != "sketch"}
+            if threshold:
+                rows["sketch"] = np.frombuffer(b"".join(batch["sketch"]), np.uint8).reshape(-1, SKETCH)
             if large is not None:
                 more = int(np.searchsorted(rows["key"] != large[0], True))
                 if more:
@@ -164,14 +188,14 @@ def _groups(entries: DataFrame, small: int) -> DataFrame:
             if len(key) - last > small:
                 large = tuple(rows[c][last] for c in ("key", "node"))
                 kept = None
-                yield from _pairs(rows, starts, small)
+                yield from _pairs(rows, starts, small, threshold)
             else:
                 kept = {c: v[last:] for c, v in rows.items()}
-                yield from _pairs({c: v[:last] for c, v in rows.items()}, starts[:-1], small)
+                yield from _pairs({c: v[:last] for c, v in rows.items()}, starts[:-1], small, threshold)
         if kept is not None:
-            yield from _pairs(kept, np.zeros(1, np.int64), small)
+            yield from _pairs(kept, np.zeros(1, np.int64), small, threshold)
 
-    return (entries.select("key", "node", "part").repartition("key")
+    return (entries.repartition("key")
             .sortWithinPartitions("key", F.xxhash64("node", "key"), "node")
             .mapInPandas(pair, "a long, b long, key long"))
 
@@ -181,7 +205,8 @@ def _tied(first: tuple, rows: dict) -> pd.DataFrame:
                          "key": pd.array(rows["key"], "Int64")})
 
 
-def _pairs(rows: dict, starts: np.ndarray, small: int) -> Iterator[pd.DataFrame]:
+def _pairs(rows: dict, starts: np.ndarray, small: int,
+           threshold: Threshold | None) -> Iterator[pd.DataFrame]:
     if not len(starts):
         return
     node, part, total = rows["node"], rows["part"], len(rows["key"])
@@ -191,6 +216,9 @@ def _pairs(rows: dict, starts: np.ndarray, small: int) -> Iterator[pd.DataFrame]
     for step in range(1, min(small, int(lengths.max()))):
         left = np.flatnonzero(is_small[:-step] & (run[:-step] == run[step:])
                               & (part[:-step] != part[step:]))
+        if threshold and len(left):
+            sides = ({c: rows[c][left + k] for c in ("size", "rest", "sketch")} for k in (0, step))
+            left = left[threshold.possible(*sides)]
         if len(left):
             yield pd.DataFrame({"a": node[left], "b": node[left + step], "key": None})
     for k in np.flatnonzero(lengths > small):
@@ -225,8 +253,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     No link that joins two groups is missed. Equal sets count as one node, told
     apart by a 64-bit hash. Where many sets share a segment, all are compared with
-    one of them; sets that this does not join are cut again by another hash, until no
-    large group spans two components.
+    one of them; sets that this does not join are grouped again by their rare shingles,
+    until no large group spans two components.
     """
     threshold = Threshold(part, whole)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -257,7 +285,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         pairs = (found.where("key is null").select("a", "b")
                  .union(found.where("key is not null and a <> b")
                         .groupBy("b", F.pmod("key", F.lit(TIES)))
-                        .agg(F.min("a").alias("a")).select("a", "b")).distinct())
+                        .agg(F.min("a").alias("a")).select("a", "b"))
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         new = _verified(pairs, sets, threshold)
         links = staged(new if links is None else links.union(new), "links")
         components = staged(connected_components(links), "components")
@@ -270,8 +299,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
             .select("node", "part").distinct(), "open")
         if open_sets.isEmpty():
             break
-        small, seed = small * 4, seed + 1
-        found = staged(_groups(_cut_again(open_sets, sets, threshold, plan, seed), small),
+        small, seed = small * 16, seed + 1
+        found = staged(_groups(_regrouped(open_sets, sets, threshold, seed), small, threshold),
                        "candidates")
 
     named = (signed.select("id", "size", "node").join(components, "node", "left")
@@ -297,15 +326,44 @@ def without_near_duplicates(docs: DataFrame, **similarity) -> DataFrame:
     return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
-def _cut_again(open_sets: DataFrame, sets: DataFrame, threshold: Threshold, plan: list,
-               seed: int) -> DataFrame:
-    """Index entries of the sets (node, part) under another hash."""
+def rare_shingles(shingles: np.ndarray, threshold: Threshold, counters: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set: any two similar sets have one of them in common.
+
+    A similar pair shares at least ``smallest_partner(size)`` shingles of each set.
+    Each may therefore leave out all but one of that many, by one order that holds
+    for all sets. Here the most frequent ones go, as ``counters`` estimates them.
+    """
+    kept = len(shingles) - threshold.smallest_partner(len(shingles)) + 1
+    often = counters[(shingles % np.uint64(len(counters))).astype(np.int64)]
+    return shingles[np.lexsort((shingles, often))[:kept]]
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """Counts of the shingles in SKETCH buckets, 255 standing for more as well."""
+    counts = np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _regrouped(open_sets: DataFrame, sets: DataFrame, threshold: Threshold, seed: int) -> DataFrame:
+    """Index entries of the sets (node, part) by their rare shingles.
+
+    Unlike segments, these tell apart sets that have only a widespread passage in
+    common. Frequencies come from a table of COUNTERS sums, whatever the input's size.
+    """
+    full = staged(sets.join(open_sets, "node").select("node", "part", "shingles"), "open_sets")
+    sums = (full.select(F.explode("shingles").alias("shingle"))
+            .select(F.expr(f"shingle & {COUNTERS - 1}").alias("place")).groupBy("place").count().toArrow())
+    counters = np.zeros(COUNTERS, np.int64)
+    counters[sums["place"].to_numpy()] = sums["count"].to_numpy()
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = [segment_keys(np.asarray(s, np.int64).view(np.uint64), threshold, plan, seed)
-                    .view(np.int64) for s in batch["shingles"]]
-            yield pd.DataFrame({"node": batch["node"], "part": batch["part"], "keys": keys})
-
-    return (sets.join(open_sets, "node").select("node", "part", "shingles")
-            .mapInPandas(sign, "node long, part long, keys array<long>")
-            .select(F.explode("keys").alias("key"), "node", "part"))
+            sets = [np.asarray(s, np.int64).view(np.uint64) for s in batch["shingles"]]
+            keys = [mix(rare_shingles(s, threshold, counters) + np.uint64(seed)).view(np.int64)
+                    for s in sets]
+            yield pd.DataFrame({"node": batch["node"], "part": batch["part"], "keys": keys,
+                                "size": [len(s) for s in sets], "sketch": [sketch(s) for s in sets]})
+
+    return (full.mapInPandas(sign, "node long, part long, keys array<long>, size int, sketch binary")
+            .select(F.posexplode("keys").alias("place", "key"), "node", "part", "size", "sketch")
+            .withColumn("rest", F.col("size") - F.col("place")).drop("place"))

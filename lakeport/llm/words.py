@@ -4,6 +4,7 @@ A word is a run of bytes without ASCII white space (space and 0x09 to 0x0D).
 """
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -47,18 +48,26 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(np.add.reduceat(values, starts - first))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def shingle_set(text: str | None, length: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``length`` words in the lower-cased text.
 
     A text with fewer words gives one hash of its whole word sequence; a text
     without words, or NULL, gives an empty set.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    hashes = word_hashes(data, *word_bounds(data))
-    if not len(hashes):
+    # On bytes, lower() changes A-Z only and split() cuts at ASCII white space only.
+    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    hashes = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
+    if not found:
         return hashes
-    length = min(length, len(hashes))
-    runs = hashes[:len(hashes) - length + 1]
+    length = min(length, len(found))
+    count = len(found) - length + 1
+    runs = hashes[:count]
     for k in range(1, length):
-        runs = mix(runs) + hashes[k:len(hashes) - length + 1 + k]
-    return np.unique(mix(runs))
+        runs = runs * FACTOR + hashes[k:count + k]
+    return distinct(mix(runs))

@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from lakeport.llm import set_join
 
 
@@ -53,6 +55,30 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert got == components(texts, n, part)
 
 
+def test_dense_group_around_the_threshold(spark):
+    """Copies of one text with a few words changed: some pairs are just similar enough,
+    most just not. Others have only a long passage in common."""
+    rng = random.Random(2)
+    word = lambda: f"w{rng.randrange(10 ** 6)}"
+    first, texts = [word() for _ in range(150)], []
+    for _ in range(160):
+        copy = list(first)
+        for place in rng.sample(range(150), rng.choice((1, 2, 3, 3, 4, 5))):
+            copy[place] = word()
+        texts.append(" ".join(copy))
+    texts += [" ".join(first[:100] + [word() for _ in range(rng.randrange(12, 40))]) for _ in range(100)]
+    texts = dict(enumerate(texts))
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.similar_documents(
+        df, shingle_words=3, part=90).collect()}
+    assert got == components(texts, 3, 90)
+
+
+def test_low_thresholds_are_refused():
+    with pytest.raises(ValueError):
+        set_join.Threshold(49, 100)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, None), (3, None), (None, "x")]
     kept = set_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
