@@ -1,14 +1,14 @@
 """Compressed token files: write a corpus as token ids in id order and read it back.
 
-One frequency table is shared by all files. It only decides how short the codes are:
-every id of the vocabulary has one, so a sample of the corpus is enough. A file
-holds independent blocks of ids, then the documents' ids and lengths, then a
+A file holds independent blocks of ids, then the documents' ids and lengths, then a
 checkpoint for each block (its place in the file, and a checksum of its ids), so
-any span of documents can be decoded without the blocks before it.
+any span of documents can be decoded without the blocks before it. Before its footer
+comes the frequency of each token id in the whole file, by which the ids are coded.
 """
 
 import io
 import struct
+import tempfile
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from lakeport.llm import rans
 from lakeport.llm.stages import file_system, new_folder
-from lakeport.llm.tokens import token_ids, vocabulary_size
+from lakeport.llm.tokens import token_ids
 
 MAGIC = b"LPTOKENS"
-FOOTER = struct.Struct("<QQQ8s")  # documents, ids, blocks
+FOOTER = struct.Struct("<QQQQ8s")  # documents, ids, blocks, frequencies
 CHECKPOINT = np.dtype([("offset", "<u8"), ("words", "<u4"), ("crc32", "<u4")])
 # Blocks that are coded at once; bounds the memory of a task.
 GROUP = 16
@@ -65,70 +65,47 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None) -> DataF
         lambda batches: encoded(batches, tokenizer_path, end_id), "id long, ids binary")
 
 
-def _frequencies(docs: DataFrame, tokenizer_path: str, sample: int) -> np.ndarray:
-    """How often each id of the vocabulary occurs in ``sample`` documents, and once more.
-
-    The documents are those whose ids have the smallest hashes; their texts are counted
-    in tasks."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            found = np.bincount(token_ids(batch["text"], tokenizer_path)[0])
-            ids = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found[ids])], ["token", "n"])
-
-    chosen = docs.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
-    counted = (docs.join(F.broadcast(chosen), "id").select("text").mapInArrow(count, "token long, n long")
-               .groupBy("token").agg(F.sum("n").alias("n")).toPandas())
-    table = np.ones(vocabulary_size(tokenizer_path), np.int64)
-    table[counted["token"]] += counted["n"]
-    return table
-
-
 class _Writer:
-    """One token file, filled document by document."""
+    """One token file, filled document by document.
+
+    The ids wait in a temporary file until all are counted, so a task holds a few blocks
+    of them however long its file gets."""
 
-    def __init__(self, file, frequencies: np.ndarray):
-        self.file, self.frequencies = file, frequencies
-        self.filler = int(np.argmax(frequencies))
-        self.docs, self.sizes, self.checkpoints = [], [], []
-        self.waiting, self.n_waiting, self.offset, self.n_ids = [], 0, 0, 0
+    def __init__(self, file, waiting):
+        self.file, self.waiting = file, waiting
+        self.docs, self.sizes, self.counts = [], [], np.zeros(1, np.int64)
 
-    def add(self, docs: np.ndarray, ids: list[bytes]) -> None:
+    def add(self, docs: np.ndarray, ids: pa.BinaryArray) -> None:
         self.docs.append(docs.astype("<i8"))
-        self.sizes.append(np.array([len(i) // 4 for i in ids], "<u4"))
-        for chunk in ids:
-            self.waiting.append(chunk)
-            self.n_waiting += len(chunk) // 4
-            if self.n_waiting >= GROUP * rans.BLOCK:
-                self._flush(self.n_waiting // rans.BLOCK)
-
-    def _flush(self, blocks: int) -> None:
-        ids = np.frombuffer(b"".join(self.waiting), "<u4")
-        taken = ids[:blocks * rans.BLOCK]
-        rest = ids[len(taken):]
-        self.n_ids += len(taken)
-        self.waiting, self.n_waiting = [rest.tobytes()], len(rest)
-        taken = np.append(taken, np.full(blocks * rans.BLOCK - len(taken), self.filler, "<u4"))
-        for start in range(0, len(taken), GROUP * rans.BLOCK):
-            group = taken[start:start + GROUP * rans.BLOCK].reshape(-1, rans.BLOCK)
-            for block, (states, words) in zip(group, rans.encode(group, self.frequencies),
-                                              strict=True):
-                self.checkpoints.append((self.offset, len(words), crc32(block.tobytes())))
-                self.offset += self.file.write(states.tobytes() + words.tobytes())
+        self.sizes.append((pc.binary_length(ids).to_numpy() // 4).astype("<u4"))
+        joined = b"".join(ids.to_pylist())
+        self.waiting.write(joined)
+        found = np.bincount(np.frombuffer(joined, "<u4"), minlength=len(self.counts))
+        found[:len(self.counts)] += self.counts
+        self.counts = found
 
     def close(self) -> tuple[int, int]:
-        if self.n_waiting:
-            self._flush(-(-self.n_waiting // rans.BLOCK))
+        n_ids, offset, checkpoints = int(self.counts.sum()), 0, []
+        frequencies = rans.scaled_frequencies(self.counts)
+        filler = int(np.argmax(self.counts))
+        self.waiting.seek(0)
+        while taken := self.waiting.read(4 * GROUP * rans.BLOCK):
+            ids = np.frombuffer(taken, "<u4")
+            group = np.append(ids, np.full(-len(ids) % rans.BLOCK, filler, "<u4")).reshape(-1, rans.BLOCK)
+            for block, (states, words) in zip(group, rans.encode(group, frequencies), strict=True):
+                checkpoints.append((offset, len(words), crc32(block.tobytes())))
+                offset += self.file.write(states.tobytes() + words.tobytes())
         docs = np.concatenate([np.empty(0, "<i8"), *self.docs])
         self.file.write(docs.tobytes())
         self.file.write(np.concatenate([np.empty(0, "<u4"), *self.sizes]).tobytes())
-        self.file.write(np.array(self.checkpoints, CHECKPOINT).tobytes())
-        self.file.write(FOOTER.pack(len(docs), self.n_ids, len(self.checkpoints), MAGIC))
-        return len(docs), self.n_ids
+        self.file.write(np.array(checkpoints, CHECKPOINT).tobytes())
+        self.file.write(frequencies.astype("<u4").tobytes())
+        self.file.write(FOOTER.pack(len(docs), n_ids, len(checkpoints), len(frequencies), MAGIC))
+        return len(docs), n_ids
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int | None = None,
-                      bytes_per_file: int = 48_000_000, sample: int = 2000) -> DataFrame:
+                      bytes_per_file: int = 48_000_000) -> DataFrame:
     """Write rows of ``id`` and ``text`` as token files in ascending id order.
 
     Each text is closed by ``end_id`` if there is one. Returns a row per file: ``path``,
@@ -137,26 +114,22 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int | None =
     takes about ``bytes_per_file`` of text. Documents without an id come first; those with
     equal ids follow each other. A NULL text is empty.
 
-    The files lie in a new folder under the shared one, beside ``frequencies``, which are
-    those of ``sample`` documents. A task that runs again writes a new file; only files
-    in the returned rows count.
+    The files lie in a new folder under the shared one. A task that runs again writes a
+    new file; only files in the returned rows count.
     """
     spark, docs = docs.sparkSession, docs.select("id", "text")
     folder = new_folder(spark, "tokens")
     files, path = file_system(folder)
     files.create_dir(path)
-    frequencies = rans.scaled_frequencies(_frequencies(docs, tokenizer_path, sample))
-    with files.open_output_stream(f"{path}/frequencies") as out:
-        out.write(frequencies.astype("<u4").tobytes())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         name = f"{folder}/part-{task.partitionId():07d}-{task.taskAttemptId()}"
         files, path = file_system(name)
-        with files.open_output_stream(path) as out:
-            writer = _Writer(out, frequencies)
+        with files.open_output_stream(path) as out, tempfile.TemporaryFile() as waiting:
+            writer = _Writer(out, waiting)
             for batch in encoded(batches, tokenizer_path, end_id):
-                writer.add(pc.fill_null(batch["id"], NO_ID).to_numpy(), batch["ids"].to_pylist())
+                writer.add(pc.fill_null(batch["id"], NO_ID).to_numpy(), batch["ids"])
             n_docs, n_ids = writer.close()
         yield pa.RecordBatch.from_pylist([{"path": name, "part": task.partitionId(), "n_docs": n_docs, "n_ids": n_ids}])
 
@@ -171,18 +144,17 @@ def read_documents(path: str, first: int, last: int) -> Iterator[tuple[int, int,
     """``(document id, place of its first id in the file, ids)`` of the documents that
     start at places ``first`` to ``last - 1`` of a token file."""
     files, inner = file_system(path)
-    with files.open_input_file(f"{inner.rpartition('/')[0]}/frequencies") as file:
-        frequencies = np.frombuffer(file.read(), "<u4").astype(np.uint64)
     with files.open_input_file(inner) as file:
         size = file.size()
-        n_docs, n_ids, n_blocks, magic = FOOTER.unpack(file.read_at(FOOTER.size, size - FOOTER.size))
+        n_docs, n_ids, n_blocks, n_frequencies, magic = FOOTER.unpack(file.read_at(FOOTER.size, size - FOOTER.size))
         if magic != MAGIC:
             raise ValueError(f"{path} is not a token file")
-        tail = n_docs * 12 + n_blocks * CHECKPOINT.itemsize
+        tail = n_docs * 12 + n_blocks * CHECKPOINT.itemsize + 4 * n_frequencies
         index = io.BytesIO(file.read_at(tail, size - FOOTER.size - tail))
         docs = np.frombuffer(index.read(8 * n_docs), "<i8")
         ends = np.cumsum(np.frombuffer(index.read(4 * n_docs), "<u4"), dtype=np.int64)
-        checkpoints = np.frombuffer(index.read(), CHECKPOINT)
+        checkpoints = np.frombuffer(index.read(n_blocks * CHECKPOINT.itemsize), CHECKPOINT)
+        frequencies = np.frombuffer(index.read(), "<u4").astype(np.uint64)
         starts = np.append(0, ends)[:-1]
         chosen = np.flatnonzero((starts >= first) & (starts < last))
         held, held_from = np.empty(0, "<u4"), 0

@@ -59,11 +59,6 @@ def _words(path: str) -> _Words:
     return _Words(path)
 
 
-def vocabulary_size(tokenizer_path: str) -> int:
-    """One more than the largest id."""
-    return max(_words(tokenizer_path).tokenizer.get_vocab().values()) + 1
-
-
 def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a batch of texts in a row, and each text's number of ids.
 

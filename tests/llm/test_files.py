@@ -1,5 +1,6 @@
 """Round trips through token files, web archives, sequences and shards."""
 
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -32,7 +33,7 @@ def tokens(docs):
 
 def test_token_files_give_back_all_ids(docs, expected):
     written = staged(token_files.write_token_files(
-        docs, default_tokenizer(), end_id=2, bytes_per_file=9000, sample=3), "files")
+        docs, default_tokenizer(), end_id=2, bytes_per_file=9000), "files")
     rows = sorted(token_files.read_token_files(written, ids_per_task=2000).collect(), key=lambda r: r.id)
     start = 0
     for row in rows:
@@ -54,6 +55,14 @@ def test_token_files_keep_missing_and_repeated_ids(spark):
     assert token_files.read_token_files(write(docs.limit(0))).count() == 0
 
 
+def test_token_files_count_every_document(spark):
+    """A word that fills one of many documents gets a short code."""
+    docs = spark.range(20_000).selectExpr("id", "if(id = 7, repeat(' rare', 1000000), 'common') AS text")
+    file, = staged(token_files.write_token_files(docs, default_tokenizer()), "files").collect()
+    assert file.n_docs == 20_000 and file.n_ids >= 1_000_000
+    assert os.path.getsize(file.path.removeprefix("file:")) < 1_000_000
+
+
 def test_packing_keeps_other_columns_and_holds_all_limits(spark):
     rows = [(k, 1 + k % 40, "x", 7) for k in range(500)] + [(500, 0, None, 7), (501, None, "y", 7), (3, 4, "x", 7)]
     pieces = staged(spark.createDataFrame(rows, "id long, length long, `group` string, offset int"), "rows")
