@@ -297,3 +297,16 @@ def test_plans_stay_native(spark):
     weekly.collect()
     assert "BroadcastHashJoin" in weekly._jdf.queryExecution().executedPlan().toString()
     assert math.isfinite(1.0)
+
+
+def test_duplicates_are_counted_without_moving_wide_rows(spark):
+    nan = float("nan")
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("a", "", 0.0), ("a", None, nan), ("a", None, nan),
+            ("a", None, None), ('a","b', "c", 1.0), ("a", 'b","c', 1.0)]
+    df = spark.createDataFrame(rows, "wide_text string, other string, number double")
+    counted = quality.duplicate_count(df)
+    assert tuple(counted.first()) == (9, 7, 2)
+    for report in (counted,):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
+        assert keys and not any("wide_text" in line for line in keys)
