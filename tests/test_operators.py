@@ -308,7 +308,7 @@ def test_duplicates_are_counted_without_moving_wide_rows(spark):
     assert tuple(counted.first()) == (9, 7, 2)
     found = {r.column_name: tuple(r)[2:] for r in quality.profile(df, "t").collect()}
     assert found == {"wide_text": (9, 1, 2), "other": (9, 5, 2), "number": (9, 3, 2)}
-    for report in (counted, quality.profile(df, "t")):
+    for report in (counted, quality.profile(df, "t"), quality.check_no_duplicates(df)):
         plan = report._jdf.queryExecution().executedPlan().toString()
         keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
         assert keys and not any("wide_text" in line for line in keys)
