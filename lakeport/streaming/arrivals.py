@@ -45,14 +45,15 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, sink: str) -> None:
     Whole-row equality includes the file year and month, so only the sink's
     partitions for the batch's months are compared (partition pruning). A
     replayed batch finds its rows already present and appends nothing."""
-    rows = conform_arrivals(batch).dropDuplicates()
+    rows = conform_arrivals(batch)
     if path_exists(spark, sink):
-        months = [(r[0], r[1]) for r in rows.select("i94yr", "i94mon").distinct().collect()]
-        if months:
-            cond = F.lit(False)
-            for y, m in months:
-                cond = cond | (F.col("i94yr").eqNullSafe(y) & F.col("i94mon").eqNullSafe(m))
-            rows = rows.subtract(read_table(spark, sink, schemas.ARRIVALS_CONFORMED).filter(cond))
+        cond = F.lit(False)
+        for y, m in rows.select("i94yr", "i94mon").distinct().collect():
+            cond = cond | (F.col("i94yr").eqNullSafe(y) & F.col("i94mon").eqNullSafe(m))
+        there = read_table(spark, sink, schemas.ARRIVALS_CONFORMED).filter(cond)
+        if not there.isEmpty():
+            rows = rows.subtract(there)
+    rows = rows.dropDuplicates()
     (rows.write.mode("append").option("maxRecordsPerFile", 5_000_000)
      .partitionBy("i94yr", "i94mon").parquet(sink))
 
