@@ -1,10 +1,13 @@
 """Hot keys: one record id, one port and one group of copies holding a third
-of the rows (made-up records). Results stay exact, and the plans fold each
-group map-side before the shuffle."""
+of the rows (made-up records). Results stay exact, the latest versions fold
+map-side before the shuffle, and the fact is grouped by tasks of bounded size."""
+
+import pytest
 
 from lakeport import schemas
+from lakeport.operators import transform
 from lakeport.operators.records import latest_versions
-from lakeport.plans import tables
+from lakeport.plans import lake, tables
 
 
 def _raw(spark, n=3000):
@@ -36,3 +39,16 @@ def test_hot_record_and_copies_stay_exact_and_fold_map_side(spark):
     assert fact.count() == len(distinct)
     plan = _plan(fact.groupBy("entry_port").count())
     assert plan.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize("build", [tables.build_arrivals, lambda raw: lake.merge_latest(lake.versioned_arrivals(raw))],
+                         ids=["build_arrivals", "merge_latest"])
+def test_tasks_that_group_the_fact_grow_in_number_and_not_in_size(spark, monkeypatch, build):
+    raw, numbers = _raw(spark), []
+    for rows_per_task in (4000, 100):
+        monkeypatch.setattr(transform, "ROWS_PER_TASK", rows_per_task)
+        fact = build(raw)
+        numbers.append(fact.rdd.getNumPartitions())
+        plan = _plan(fact)
+        assert "Aggregate" not in plan[plan.rindex("Exchange"):]  # no task groups rows as they are read
+    assert numbers[1] - numbers[0] == 4000 // 100 - 1
