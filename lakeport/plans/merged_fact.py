@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from lakeport import schemas
 from lakeport.operators.quality import check_key, enforce
+from lakeport.operators.transform import cluster
 from lakeport.plans.lake import FACT_COLUMNS_SQL
 from lakeport.plans.tables import arrival_columns
 from lakeport.session import new_work_dir, shared_dir
@@ -55,11 +56,13 @@ def _in_months(months: list, columns: list) -> Column:
 
 def month_versions(raw: DataFrame) -> DataFrame:
     """The last version of each record in each file month: by filing text (NULL lowest),
-    then by the fact columns, so that remaining ties resolve alike in every run."""
+    then by the fact columns, so that remaining ties resolve alike in every run.
+
+    All months of a record are in the same task, so merging them moves no row again."""
     rows = raw.select(F.col("i94yr").try_cast("int").alias("version_year"),
                       F.col("i94mon").try_cast("int").alias("version_month"), F.col("dtadfile").alias("filed"),
                       *[c.alias(name) for name, c in arrival_columns().items()])
-    return rows.groupBy("immi_id", "version_year", "version_month").agg(
+    return cluster(rows, "immi_id").groupBy("immi_id", "version_year", "version_month").agg(
         F.max(F.struct("filed", *VALUES)).alias("last")).select(
         "immi_id", "version_year", "version_month", "last.*")
 
@@ -93,7 +96,8 @@ def _values(state: str) -> Column:
 
 def _put_in_place(spark: SparkSession, store: str, staged: str) -> None:
     for table, (schema, months) in STORED.items():
-        refresh_periods(spark.read.schema(schema).parquet(f"{staged}/{table}"), f"{store}/{table}", months)
+        refresh_periods(spark.read.schema(schema).parquet(f"{staged}/{table}"), f"{store}/{table}", months,
+                        gathered=False)
     commit(spark, staged)
 
 

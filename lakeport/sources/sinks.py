@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+# Files that a task writes at the same time before it sorts its rows instead.
+OPEN_FILES = 24
+
 EMPTY_FLAG = "__empty_"
 
 
@@ -25,13 +28,9 @@ def _flag_empty_text(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _own_tasks(spark) -> Iterator[None]:
-    """Within this block, adaptive execution doesn't merge small tasks. Writing many
-    folders costs time per file, not per row, and so needs many tasks; large ones are
-    still split."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+def _with_setting(spark, setting: str, value: str) -> Iterator[None]:
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
@@ -56,25 +55,32 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = None,
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
-        with _own_tasks(df.sparkSession):
+        # Writing many folders costs time per file, not per row, and so needs many tasks: small
+        # ones are not merged. Large ones are still split.
+        with _with_setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
             writer.partitionBy(*partition_by).parquet(path)
     else:
         writer.parquet(path)
 
 
 def refresh_periods(df: DataFrame, path: str, period_cols: Sequence[str],
-                    partition_by: Sequence[str] = ()) -> None:
+                    partition_by: Sequence[str] = (), gathered: bool = True) -> None:
     """Replace exactly the periods present in ``df`` under ``path``, leaving
     every other period untouched (dynamic partition overwrite). Periods lead
     the partition path; repeating a load rewrites the same periods with the
-    same rows, so it changes nothing."""
+    same rows, so it changes nothing.
+
+    Rows are gathered by period first, for few files. Without that no row moves between
+    tasks, and each task writes a file for every period that it has rows of, side by side
+    up to ``OPEN_FILES``, so that it needn't sort them."""
     cols = list(period_cols) + [c for c in partition_by if c not in period_cols]
-    (df.hint("rebalance", *period_cols).write
-       .mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-       .partitionBy(*cols)
-       .parquet(path))
+    with _with_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "0" if gathered else str(OPEN_FILES)):
+        ((df.hint("rebalance", *period_cols) if gathered else df).write
+         .mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy(*cols)
+         .parquet(path))
 
 
 def read_table(spark, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -64,6 +64,14 @@ def test_other_months_keep_their_files_and_a_repeated_load_changes_nothing(spark
     assert files(store) == after and files(store, "changes") == changes
 
 
+def test_the_months_of_a_record_are_merged_where_they_were_gathered(spark):
+    """One shuffle brings the rows together; neither merging nor storing them needs another."""
+    versions = merged_fact.month_versions(records(spark, *JANUARY, *MARCH))
+    none = spark.createDataFrame([], merged_fact.STORED["fact"][0]).where("false")
+    plan = merged_fact.successive_states(none, versions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_an_older_month_never_replaces_a_newer_version(spark):
     store = new_work_dir(spark, "fact")
     for month in (MARCH, FEBRUARY, JANUARY):
