@@ -18,7 +18,7 @@ from lakeport.functions.dates import from_epoch_days
 from lakeport.plans.merged_fact import merge_into_fact
 from lakeport.plans.tables import conform_arrivals
 from lakeport.sources.sinks import path_exists, read_table
-from lakeport.sources.snapshots import commit, latest_snapshot, new_snapshot
+from lakeport.sources.snapshots import commit, latest_snapshot, new_snapshot, snapshot_numbers
 
 
 def arrival_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -89,6 +89,7 @@ def latest_stream(spark: SparkSession, landing_dir: str, store: str, checkpoint:
 # Running counts of current records per port and arrival day
 
 STATE_SCHEMA = "cicid double, i94yr double, i94mon double, dtadfile string, i94port string, arrdate double"
+MOVES_SCHEMA = f"{STATE_SCHEMA}, known boolean, was_port string, was_arrdate double"
 COUNTS_SCHEMA = "entry_port string, arrival_date date, arrivals bigint"
 _VERSION = ["i94yr", "i94mon", "dtadfile", "i94port", "arrdate"]
 
@@ -101,27 +102,33 @@ def _latest(df: DataFrame) -> DataFrame:
 def update_port_day_counts(spark: SparkSession, batch: DataFrame, root: str) -> None:
     """Fold one batch into the stored record versions and port-day counts.
 
-    Only records touched by the batch are re-evaluated: their previous
-    current version gives a -1, their new one a +1, and the counts change by
-    the sum. When a replayed batch brings nothing newer, every +1 cancels its
-    -1. State and counts are written together as one committed snapshot."""
-    prev = latest_snapshot(spark, root)
-    state = spark.read.schema(STATE_SCHEMA).parquet(f"{prev}/state") if prev else spark.createDataFrame([], STATE_SCHEMA)
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{prev}/counts") if prev else spark.createDataFrame([], COUNTS_SCHEMA)
+    A snapshot stores only the versions that its batch brought, so the cost of storing a
+    batch doesn't grow with the records already held; a record's current version is the
+    greatest in all snapshots. Each new version gives a +1 and the one that it replaces a
+    -1, and the counts change by the sum. A replayed batch brings nothing newer. Versions
+    and counts are written together as one committed snapshot."""
+    stored = [f"{root}/snapshot={n}" for n in snapshot_numbers(spark, root)]
     touched = _latest(batch.select("cicid", *_VERSION))
-    old = state.join(touched.select("cicid"), "cicid", "left_semi")
-    new = _latest(old.unionByName(touched))
+    version = F.struct(*_VERSION)
+    moves = touched.select("cicid", version.alias("new"), F.lit(None).cast(touched.select(version.alias("v")).schema["v"].dataType).alias("old"))
+    if stored:
+        state = spark.read.schema(STATE_SCHEMA).parquet(*[f"{s}/state" for s in stored])
+        known = _latest(state.join(touched.select("cicid").hint("shuffle_hash"), "cicid", "left_semi"))
+        moves = (moves.drop("old").join(known.select("cicid", version.alias("old")), "cicid", "left")
+                 .where("old IS NULL OR new > old"))
+    snap = new_snapshot(spark, root)
+    moves.select("cicid", "new.*", F.col("old").isNotNull().alias("known"), F.col("old.i94port").alias("was_port"),
+                 F.col("old.arrdate").alias("was_arrdate")).write.parquet(f"{snap}/state")
+    moved = spark.read.schema(MOVES_SCHEMA).parquet(f"{snap}/state")
 
-    def keyed(df, sign):
-        return df.select(F.col("i94port").alias("entry_port"), from_epoch_days("arrdate").alias("arrival_date"),
+    def keyed(df, port, day, sign):
+        return df.select(F.col(port).alias("entry_port"), from_epoch_days(day).alias("arrival_date"),
                          F.lit(sign).cast("bigint").alias("arrivals"))
-    delta = keyed(new, 1).unionByName(keyed(old, -1))
-    updated = (counts.unionByName(delta).groupBy("entry_port", "arrival_date")
-               .agg(F.sum("arrivals").alias("arrivals")).filter(F.col("arrivals") != 0))
-    kept = state.join(touched.select("cicid"), "cicid", "left_anti")
-    snap = new_snapshot(spark, root)
-    kept.unionByName(new).write.parquet(f"{snap}/state")
-    updated.write.parquet(f"{snap}/counts")
+    counts = keyed(moved, "i94port", "arrdate", 1).unionByName(keyed(moved.where("known"), "was_port", "was_arrdate", -1))
+    if stored:
+        counts = counts.unionByName(spark.read.schema(COUNTS_SCHEMA).parquet(f"{stored[-1]}/counts"))
+    (counts.groupBy("entry_port", "arrival_date").agg(F.sum("arrivals").alias("arrivals"))
+     .filter(F.col("arrivals") != 0).write.parquet(f"{snap}/counts"))
     commit(spark, snap)
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 from lakeport import schemas
 from lakeport.plans.merged_fact import read_merged
 from lakeport.session import new_work_dir
+from lakeport.sources.snapshots import latest_snapshot
 from lakeport.streaming import arrivals as streams
 
 
@@ -65,3 +66,16 @@ def test_weekly_watermark_finalises_and_drops_late_rows(spark):
     run(streams.weekly_watermark_stream(spark, f"{w}/in", f"{w}/out", f"{w}/ck", delay="7 days"))
     got = {(r.entry_port, r.week_start): r.arrivals for r in streams.read_weekly_windows(spark, f"{w}/out").collect()}
     assert got == {("AAA", dt.date(2016, 1, 4)): 2}
+
+
+def test_port_day_counts_store_only_what_a_batch_brings(spark):
+    """Made-up records: the second batch corrects one of three and repeats another."""
+    root, names = new_work_dir(spark, "counts"), schemas.ARRIVALS.fieldNames()
+    for rows in ([(1.0, 1.0, "NYC"), (2.0, 1.0, "NYC"), (3.0, 1.0, "NYC")], [(1.0, 2.0, "MIA"), (2.0, 1.0, "NYC")]):
+        batch = [tuple({"i94yr": 2016.0, "arrdate": 20454.0, "cicid": c, "i94mon": m, "i94port": p}.get(n) for n in names)
+                 for c, m, p in rows]
+        streams.update_port_day_counts(spark, spark.createDataFrame(batch, schemas.ARRIVALS), root)
+    counts = {r.entry_port: r.arrivals for r in streams.read_port_day_counts(spark, root).collect()}
+    assert counts == {"NYC": 2, "MIA": 1}
+    stored = spark.read.parquet(f"{latest_snapshot(spark, root)}/state")
+    assert [r.cicid for r in stored.collect()] == [1.0]
