@@ -31,6 +31,8 @@ TIES = 4
 COUNTERS = 2 ** 18
 # Buckets of the counts that tell most dissimilar sets apart without their shingles.
 SKETCH = 128
+# Shingles, about, of the sets that one task compares with each other.
+BLOCK = 2 ** 22
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,10 @@ class Threshold:
         apart = np.abs(a["sketch"][near].astype(np.int16) - b["sketch"][near]).sum(axis=1)
         return near[apart <= self.difference(sizes[near], 0)]
 
+    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return self.whole * shared >= self.part * (len(a) + len(b) - shared)
+
     def largest_difference(self, size: int, band: int) -> int:
         """The same for a set and any partner, the smaller of both lying in ``band``."""
         partner = min(size, 2 ** (band + 1) - 1) * self.whole // self.part
@@ -160,8 +166,9 @@ def _identity(shingles: np.ndarray) -> int:
 def _groups(entries: DataFrame, small: int, threshold: Threshold | None = None) -> DataFrame:
     """Pairs of sets that share an index entry, from rows (key, node, part).
 
-    Groups of up to ``small`` sets give all their pairs of different parts; with a
-    ``threshold`` and its columns, only those that may be similar. In a
+    Groups of up to ``small`` sets give all their pairs of different parts. With a
+    ``threshold`` and its columns they give pairs of parts instead, just enough to
+    connect all parts with sets that may be similar. In a
     larger one every set is paired with one of them, another in every group, and
     ``key`` names the group. The rows are sorted by key and read as a stream, so no
     group is held whole.
@@ -213,19 +220,68 @@ def _pairs(rows: dict, starts: np.ndarray, small: int,
     lengths = np.diff(np.append(starts, total))
     run = np.repeat(np.arange(len(starts)), lengths)
     is_small = (lengths <= small)[run]
+    label = np.unique(part, return_inverse=True)[1]
     for step in range(1, min(small, int(lengths.max()))):
         left = np.flatnonzero(is_small[:-step] & (run[:-step] == run[step:])
-                              & (part[:-step] != part[step:]))
+                              & (label[:-step] != label[step:]))
         if threshold and len(left):
             sides = ({c: rows[c][left + k] for c in ("size", "rest", "sketch")} for k in (0, step))
             left = left[threshold.possible(*sides)]
-        if len(left):
+            left = left[[_tie(label, k, k + step) for k in left]] if len(left) else left
+            if len(left):
+                yield pd.DataFrame({"a": part[left], "b": part[left + step], "key": None})
+        elif len(left):
             yield pd.DataFrame({"a": node[left], "b": node[left + step], "key": None})
     for k in np.flatnonzero(lengths > small):
         own = slice(starts[k], starts[k] + lengths[k])
         yield _tied((rows["key"][starts[k]], node[starts[k]]), {c: v[own] for c, v in rows.items()})
 
 
+def _tie(label: np.ndarray, a: int, b: int) -> bool:
+    """Give all rows labelled like ``a`` or ``b`` one label; whether they had two."""
+    if label[a] == label[b]:
+        return False
+    label[label == label[b]] = label[a]
+    return True
+
+
+def _linked(parts: DataFrame, open_sets: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Links between similar sets that connect the parts as all such links would.
+
+    ``parts`` are pairs (a, b) of parts that may hold similar sets. All sets of the parts
+    that these connect are compared with each other, in blocks of bounded size, so that
+    neither the pairs that turn out dissimilar nor the links within a part become rows.
+    """
+    clusters = staged(connected_components(parts), "clusters")
+    members = (open_sets.join(clusters.select(F.col("node").alias("part"), F.col("component").alias("cluster")), "part")
+               .join(sets, "node"))
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).alias("blocks"))
+    dealt = (members.join(blocks, "cluster").withColumn("block", F.pmod("node", "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "node", "part", "shingles"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.asarray(s, np.int64).view(np.uint64) for s in group["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        columns = {"size": sizes, "rest": sizes, "sketch": np.frombuffer(
+            b"".join(map(sketch, sets)), np.uint8).reshape(-1, SKETCH)}
+        label, block = np.unique(group["part"], return_inverse=True)[1], group["block"].to_numpy()
+        one_block, links = group["low"].iloc[0] == group["high"].iloc[0], []
+        for a in range(len(sets)):
+            others = a + 1 + np.flatnonzero((label[a + 1:] != label[a]) & (one_block | (block[a + 1:] != block[a])))
+            sides = ({c: v[k] for c, v in columns.items()} for k in (np.full_like(others, a), others))
+            for b in others[threshold.possible(*sides)]:
+                if label[a] != label[b] and threshold.similar(sets[a], sets[b]):
+                    _tie(label, a, b)
+                    links.append((a, b))
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        node = group["node"].to_numpy()
+        return pd.DataFrame({"a": node[ends[:, 0]], "b": node[ends[:, 1]]})
+
+    return dealt.groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     sides = [sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set"),
@@ -282,13 +338,15 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     links, small, seed = None, SMALL_GROUP, 0
     while True:
         # In large groups a few comparisons for each set are enough to tie most of them.
-        pairs = (found.where("key is null").select("a", "b")
-                 .union(found.where("key is not null and a <> b")
-                        .groupBy("b", F.pmod("key", F.lit(TIES)))
-                        .agg(F.min("a").alias("a")).select("a", "b"))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        new = _verified(pairs, sets, threshold)
-        links = staged(new if links is None else links.union(new), "links")
+        pairs = (found.where("key is not null and a <> b")
+                 .groupBy("b", F.pmod("key", F.lit(TIES))).agg(F.min("a").alias("a")).select("a", "b"))
+        near = found.where("key is null").select("a", "b")
+        if links is None:
+            pairs = pairs.union(near)
+        new = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                        sets, threshold)
+        links = staged(new if links is None else links.union(new).union(
+            _linked(near, open_sets, sets, threshold)), "links")
         components = staged(connected_components(links), "components")
         members = (found.where("key is not null").select("key", F.col("b").alias("node")).distinct()
                    .join(components, "node", "left")

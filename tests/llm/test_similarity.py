@@ -74,6 +74,32 @@ def test_dense_group_around_the_threshold(spark):
     assert got == components(texts, 3, 90)
 
 
+def test_a_dense_group_is_connected_without_listing_its_pairs(spark, monkeypatch):
+    """Copies that differ from each other by about as much as the threshold allows, compared in several blocks."""
+    rng, n = random.Random(3), 300
+    word = lambda: f"w{rng.randrange(10 ** 6)}"
+    first, texts = [word() for _ in range(150)], {}
+    for k in range(n):
+        copy = list(first)
+        for place in rng.sample(range(150), rng.choice((2, 3, 4, 5))):
+            copy[place] = word()
+        texts[k] = " ".join(copy)
+    staged, rows = set_join.staged, []
+
+    def counted(df, name):
+        out = staged(df, name)
+        if name == "candidates":
+            rows.append(out.where("key is null").count())
+        return out
+
+    monkeypatch.setattr(set_join, "staged", counted)
+    monkeypatch.setattr(set_join, "BLOCK", 10_000, raising=False)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.similar_documents(df).collect()}
+    assert got == components(texts, 5, 80)
+    assert len(rows) > 1 and max(rows[1:]) < 8 * n  # each of 8 tasks connects n sets at most
+
+
 def test_low_thresholds_are_refused():
     with pytest.raises(ValueError):
         set_join.Threshold(49, 100)
