@@ -15,6 +15,10 @@ MAX_RECORDS_PER_FILE = 5_000_000
 # Files that a task writes at the same time before it sorts its rows instead.
 OPEN_FILES = 24
 
+# Shuffled bytes, about, that a task sorts by folder. Rows that are alike shrink to a small
+# part of their size in a shuffle, so this is much less than the memory they take.
+SORTED_BYTES = "8m"
+
 EMPTY_FLAG = "__empty_"
 
 
@@ -56,8 +60,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = None,
     writer = out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         # Writing many folders costs time per file, not per row, and so needs many tasks: small
-        # ones are not merged. Large ones are still split.
-        with _with_setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        # ones are not merged. Large ones are split, so that no task sorts many rows.
+        with (_with_setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+              _with_setting(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SORTED_BYTES)):
             writer.partitionBy(*partition_by).parquet(path)
     else:
         writer.parquet(path)

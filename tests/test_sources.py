@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from lakeport.functions import is_missing
 from lakeport.operators import transform
 from lakeport.session import new_work_dir
-from lakeport.sources import read_csv, register_views
+from lakeport.sources import read_csv, register_views, sinks
 
 
 def test_csv_keeps_text_and_na(spark):
@@ -66,3 +66,15 @@ def test_command_line_builds_the_lake_once(spark):
     assert spark.read.parquet(f"{out}/date_table.parquet").count() == 2224
     with pytest.raises(FileExistsError):
         main(["build-lake", "--source", sf_dir("sf0.001"), "--output", out])
+
+
+def test_a_folder_with_many_rows_is_written_by_several_tasks(spark, monkeypatch):
+    """No task sorts all rows of a frequent value, however much they shrink in a shuffle."""
+    monkeypatch.setattr(sinks, "SORTED_BYTES", "4k")
+    path = f"{new_work_dir(spark, 'states')}/t"
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("id", "'NY' AS state")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    sinks.write_table(rows, path, partition_by=["state"])
+    assert len(spark.read.parquet(path).inputFiles()) > 1
+    assert spark.read.parquet(path).agg({"id": "sum"}).first()[0] == sum(range(20_000))
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before
