@@ -5,7 +5,7 @@ map-side before the shuffle, and the fact is grouped by tasks of bounded size.""
 import pytest
 
 from lakeport import schemas
-from lakeport.operators import transform
+from lakeport.operators import quality, transform
 from lakeport.operators.records import latest_versions
 from lakeport.plans import lake, tables
 
@@ -52,3 +52,12 @@ def test_tasks_that_group_the_fact_grow_in_number_and_not_in_size(spark, monkeyp
         plan = _plan(fact)
         assert "Aggregate" not in plan[plan.rindex("Exchange"):]  # no task groups rows as they are read
     assert numbers[1] - numbers[0] == 4000 // 100 - 1
+
+
+def test_the_keys_of_a_stored_table_are_grouped_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(transform, "ROWS_PER_TASK", 10)
+    rows = spark.createDataFrame([(k,) for k in range(200)] + [(7,), (None,)], "id int")
+    report = quality.check_stored_key(rows, ["id"])
+    assert {(r.check_name, r.n_rows, r.n_violations) for r in report.collect()} == {("not_null", 202, 1), ("unique", 202, 1)}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert f", {202 // 10 + spark.sparkContext.defaultParallelism})" in plan
