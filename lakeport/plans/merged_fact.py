@@ -1,13 +1,13 @@
 """The merged arrival fact: a stored table with the latest version of every record.
 
-A store holds two tables. ``fact`` keeps each record in the folder of the file month
-that first brought it, so a load rewrites only the months whose records it adds or
-replaces. ``changes`` lists, per file month loaded, what the load did to the fact, so
-that a copy elsewhere can follow without reading the fact again.
-
-A merge first writes the new contents of those months beside the tables and then puts
-them in place. One that is stopped before that has changed nothing; one that is stopped
-later is completed by the next merge.
+Each merge adds one snapshot to the store: the records that it adds or replaces and, per
+file month loaded, what the month did to the fact, so that a copy elsewhere can follow
+without reading the fact again. What earlier merges stored is never written again, so a
+merge's cost in writing depends on what it brings, not on the fact's size. A record's
+current version is the greatest in all snapshots.
+
+A snapshot counts once it is whole. A merge that is stopped before that has changed
+nothing and can simply run again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeport import schemas
-from lakeport.operators.quality import check_key, enforce
+from lakeport.operators.quality import check_stored_key, enforce
 from lakeport.operators.transform import cluster
 from lakeport.plans.lake import FACT_COLUMNS_SQL
 from lakeport.plans.tables import arrival_columns
 from lakeport.session import new_work_dir, shared_dir
 from lakeport.sources.raw import read_source
-from lakeport.sources.sinks import path_exists, refresh_periods, remove_folder
-from lakeport.sources.snapshots import commit, new_snapshot, unfinished_snapshot
+from lakeport.sources.sinks import remove_folder
+from lakeport.sources.snapshots import commit, new_snapshot, snapshot_numbers
 
 VALUES = [c for c in schemas.IMMIGRATION_COLUMNS if c != "immi_id"]
-HOME = ["home_year", "home_month"]
+VERSION = ["version_year", "version_month", "filed"]
 LOAD = ["file_year", "file_month"]
 
 
@@ -34,24 +34,28 @@ def _schema(whole: list, text: str) -> T.StructType:
                          *schemas.IMMIGRATION.fields])
 
 
-# Columns and partition columns of the two tables.
+# Columns of the two tables, and which of a merge's rows belong to them.
 STORED = {
-    "fact": (_schema([*HOME, "version_year", "version_month"], "filed"), HOME),
-    "changes": (_schema(LOAD, "change"), LOAD),
+    "fact": (_schema(VERSION[:2], "filed"), "latest"),
+    "changes": (_schema(LOAD, "change"), "change IS NOT NULL"),
 }
+ROWS = T.StructType([*_schema([*LOAD, *VERSION[:2]], "filed").fields, T.StructField("change", T.StringType()),
+                     T.StructField("latest", T.BooleanType())])
 
 
-def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
-    schema = STORED[table][0]
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+def _read(spark: SparkSession, store: str, table: str) -> tuple[DataFrame, int]:
+    """A table's rows from all merges, with their ``snapshot``, and the number of merges."""
+    merges = [f"{store}/snapshot={n}/rows" for n in snapshot_numbers(spark, store)]
+    schema, belongs = STORED[table]
+    numbered = T.StructType([*ROWS.fields, T.StructField("snapshot", T.IntegerType())])
+    rows = (spark.read.schema(numbered).option("basePath", store).parquet(*merges) if merges
+            else spark.createDataFrame([], numbered))
+    return rows.where(belongs).select("snapshot", *schema.fieldNames()), len(merges)
 
 
-def _in_months(months: list, columns: list) -> Column:
-    """Rows of the listed months; a filter on partition columns that prunes folders."""
-    found = F.lit(False)
-    for month in months:
-        found = found | (F.col(columns[0]).eqNullSafe(month[0]) & F.col(columns[1]).eqNullSafe(month[1]))
-    return found
+def _current(rows: DataFrame) -> DataFrame:
+    """The greatest version of each record."""
+    return rows.groupBy("immi_id").agg(F.max(F.struct(*VERSION, *VALUES)).alias("last")).select("immi_id", "last.*")
 
 
 def month_versions(raw: DataFrame) -> DataFrame:
@@ -73,14 +77,11 @@ def successive_states(stored: DataFrame, versions: DataFrame) -> DataFrame:
     ``before`` and ``after`` are the record's version and values around the load, and
     ``was`` those in ``stored``; NULL where there is no record. ``last`` marks the
     record's last load here. A record has one row per month at most."""
-    state = F.struct("version_year", "version_month", "filed", *VALUES).alias("state")
-    rows = (stored.select("immi_id", *HOME, F.lit(0).alias("loaded"), state)
-            .unionByName(versions.select(
-                "immi_id", F.col("version_year").alias("home_year"), F.col("version_month").alias("home_month"),
-                F.lit(1).alias("loaded"), state)))
+    state = F.struct(*VERSION, *VALUES).alias("state")
+    rows = (stored.select("immi_id", F.lit(0).alias("loaded"), state)
+            .unionByName(versions.select("immi_id", F.lit(1).alias("loaded"), state)))
     steps = Window.partitionBy("immi_id").orderBy("loaded", F.col("state.version_year"), F.col("state.version_month"))
-    first = {name: F.first(name).over(steps).alias(name) for name in HOME}
-    merged = rows.select("immi_id", "loaded", *first.values(),
+    merged = rows.select("immi_id", "loaded",
                          F.col("state.version_year").alias("file_year"),
                          F.col("state.version_month").alias("file_month"),
                          F.max("state").over(steps).alias("after"),
@@ -94,72 +95,67 @@ def _values(state: str) -> Column:
     return F.struct(*[F.col(f"{state}.{c}") for c in VALUES])
 
 
-def _put_in_place(spark: SparkSession, store: str, staged: str) -> None:
-    for table, (schema, months) in STORED.items():
-        refresh_periods(spark.read.schema(schema).parquet(f"{staged}/{table}"), f"{store}/{table}", months,
-                        gathered=False)
-    commit(spark, staged)
+def _known(spark: SparkSession, store: str, raw: DataFrame, staged: str) -> DataFrame:
+    """The current versions of the stored records that ``raw`` brings again.
+
+    These are few, so their ids are found first, from the ids alone; the whole rows of the
+    other records are then neither moved nor sorted."""
+    stored, merges = _read(spark, store, "fact")
+    if not merges:
+        return stored
+    brought = raw.select(arrival_columns()["immi_id"].alias("immi_id"))
+    stored.select("immi_id").join(brought.hint("shuffle_hash"), "immi_id", "left_semi").write.parquet(f"{staged}/again")
+    again = spark.read.schema("immi_id bigint").parquet(f"{staged}/again")
+    return _current(stored.join(again, "immi_id", "left_semi"))
 
 
-def _stage(rows: DataFrame, store: str, staged: str, table: str) -> None:
-    """Write the new contents of all months that ``rows`` has rows for."""
-    spark, (schema, months) = rows.sparkSession, STORED[table]
-    path, key = f"{store}/{table}", [*months, "immi_id"]
-    if path_exists(spark, path):
-        touched = rows.select(*months).distinct().collect()
-        there = _read(spark, path, table).where(_in_months(touched, months))
-        if table == "changes":  # a month that is loaded again, with other values, still brought the record
-            first = there.where("change = 'insert'").select(*key, F.col("change").alias("_first"))
-            rows = rows.join(first, key, "left").withColumn("change", F.coalesce("_first", "change"))
-        rows = there.join(rows.select(*key), key, "left_anti").unionByName(rows.select(*schema.fieldNames()))
-    rows.select(*schema.fieldNames()).write.parquet(f"{staged}/{table}")
+def _put_in_place(spark: SparkSession, staged: str) -> None:
+    commit(spark, staged)
 
 
 def merge_into_fact(spark: SparkSession, store: str, raw: DataFrame) -> DataFrame:
     """Merge raw monthly records, of one file month or of many, into the fact at ``store``.
 
     New records are added and older versions replaced; the months may come in any order
-    and any grouping. Months without such records keep their files, and loading a month
-    again changes nothing. The key is checked before anything is put in place. Returns
-    the check's report on the added and replaced records."""
+    and any grouping. Stored files stay as they are, and loading a month again changes
+    nothing. The key is checked before anything is put in place. Returns the check's
+    report on the added and replaced records."""
     shared_dir(spark)
-    stopped = unfinished_snapshot(spark, f"{store}/merges", list(STORED))
-    if stopped:
-        _put_in_place(spark, store, stopped)
-    versions = month_versions(raw)
-    fact = _read(spark, f"{store}/fact", "fact").join(versions.select("immi_id"), "immi_id", "left_semi")
-    states = successive_states(fact, versions)
+    staged = new_snapshot(spark, store)
+    states = successive_states(_known(spark, store, raw, staged), month_versions(raw))
     changed = ~_values("after").eqNullSafe(_values("before")) | F.col("before").isNull()
-    replaced = F.col("last") & ~F.col("after").eqNullSafe(F.col("was"))
-    staged = new_snapshot(spark, f"{store}/merges")
-    (states.select("immi_id", *HOME, *LOAD, "after", F.col("before").isNull().alias("new"),
-                   changed.alias("changed"), replaced.alias("replaced"))
-     .where("changed OR replaced").write.parquet(f"{staged}/steps"))
-    steps = spark.read.parquet(f"{staged}/steps")
-    report = check_key(steps.where("replaced"), ["immi_id"])
+    change = F.when(F.col("before").isNull(), "insert").when(changed, "update")
+    (states.select("immi_id", *LOAD, "after.*", change.alias("change"),
+                   (F.col("last") & ~F.col("after").eqNullSafe(F.col("was"))).alias("latest"))
+     .where("change IS NOT NULL OR latest").select(*ROWS.fieldNames()).write.parquet(f"{staged}/rows"))
+    remove_folder(spark, f"{staged}/again")
+    rows = spark.read.schema(ROWS).parquet(f"{staged}/rows")
+    report = check_stored_key(rows.where("latest"), ["immi_id"])
     report = spark.createDataFrame(report.collect(), report.schema)
-    if not report.where("NOT passed").isEmpty():
+    if rows.isEmpty() or not report.where("NOT passed").isEmpty():
         remove_folder(spark, staged)
         enforce(report)
-    if not steps.isEmpty():
-        _stage(steps.where("changed").select(
-            *LOAD, F.when(F.col("new"), "insert").otherwise("update").alias("change"), "immi_id",
-            *[f"after.{c}" for c in VALUES]), store, staged, "changes")
-        _stage(steps.where("replaced").select(*HOME, "immi_id", "after.*"), store, staged, "fact")
-        _put_in_place(spark, store, staged)
-    remove_folder(spark, staged)
+    else:
+        _put_in_place(spark, staged)
     return report
 
 
 def read_merged(spark: SparkSession, store: str) -> DataFrame:
     """The merged fact at ``store``, one row per record; empty if nothing was merged yet."""
-    return _read(spark, f"{store}/fact", "fact").select(*schemas.IMMIGRATION_COLUMNS)
+    rows, merges = _read(spark, store, "fact")
+    if merges > 1:  # one merge stores a record's latest version once
+        rows = _current(cluster(rows, "immi_id"))
+    return rows.select(*schemas.IMMIGRATION_COLUMNS)
 
 
 def read_changes(spark: SparkSession, store: str) -> DataFrame:
     """All loads' changes to the fact at ``store``. Applied in file order they give the fact."""
-    return _read(spark, f"{store}/changes", "changes").select(
-        *LOAD, "immi_id", "change", *VALUES)
+    rows, merges = _read(spark, store, "changes")
+    if merges > 1:  # a month that is loaded again, with other values, still brought the record
+        rows = cluster(rows, "immi_id").groupBy(*LOAD, "immi_id").agg(
+            F.min("change").alias("change"), F.max_by(F.struct(*VALUES), "snapshot").alias("last")).select(
+            *LOAD, "immi_id", "change", "last.*")
+    return rows.select(*LOAD, "immi_id", "change", *VALUES)
 
 
 def immigration_merge(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,9 +12,6 @@ from pyspark.sql import types as T
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-# Files that a task writes at the same time before it sorts its rows instead.
-OPEN_FILES = 24
-
 # Shuffled bytes, about, that a task sorts by folder. Rows that are alike shrink to a small
 # part of their size in a shuffle, so this is much less than the memory they take.
 SORTED_BYTES = "8m"
@@ -69,23 +66,18 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = None,
 
 
 def refresh_periods(df: DataFrame, path: str, period_cols: Sequence[str],
-                    partition_by: Sequence[str] = (), gathered: bool = True) -> None:
+                    partition_by: Sequence[str] = ()) -> None:
     """Replace exactly the periods present in ``df`` under ``path``, leaving
     every other period untouched (dynamic partition overwrite). Periods lead
     the partition path; repeating a load rewrites the same periods with the
-    same rows, so it changes nothing.
-
-    Rows are gathered by period first, for few files. Without that no row moves between
-    tasks, and each task writes a file for every period that it has rows of, side by side
-    up to ``OPEN_FILES``, so that it needn't sort them."""
+    same rows, so it changes nothing."""
     cols = list(period_cols) + [c for c in partition_by if c not in period_cols]
-    with _with_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "0" if gathered else str(OPEN_FILES)):
-        ((df.hint("rebalance", *period_cols) if gathered else df).write
-         .mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-         .partitionBy(*cols)
-         .parquet(path))
+    (df.hint("rebalance", *period_cols).write
+     .mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy(*cols)
+     .parquet(path))
 
 
 def read_table(spark, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -41,16 +41,6 @@ def new_snapshot(spark: SparkSession, root: str) -> str:
     return f"{root}/snapshot={(nums[-1] + 1) if nums else 0}"
 
 
-def unfinished_snapshot(spark: SparkSession, root: str, parts: list):
-    """Path of the newest snapshot if all its ``parts`` were written but it was not committed, or None."""
-    nums = snapshot_numbers(spark, root, committed=False)
-    if not nums or nums[-1] in snapshot_numbers(spark, root):
-        return None
-    path = f"{root}/snapshot={nums[-1]}"
-    whole = all(_fs(spark, path)[1].exists(_fs(spark, f"{path}/{part}/_SUCCESS")[0]) for part in parts)
-    return path if whole else None
-
-
 def commit(spark: SparkSession, snapshot: str) -> None:
     """Mark a fully written snapshot as committed (a tiny Spark write whose
     own success file is the marker)."""

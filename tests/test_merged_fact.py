@@ -36,9 +36,9 @@ def fact(spark, store):
     return sorted(map(tuple, rows))
 
 
-def files(store, table="fact"):
+def files(store):
     return {path: os.stat(path).st_mtime_ns for path in
-            glob.glob(f"{store.removeprefix('file:')}/{table}/**/*.parquet", recursive=True)}
+            glob.glob(f"{store.removeprefix('file:')}/**/*.parquet", recursive=True)}
 
 
 def test_changes_of_each_load(spark):
@@ -57,11 +57,19 @@ def test_other_months_keep_their_files_and_a_repeated_load_changes_nothing(spark
     before = files(store)
     merged_fact.merge_into_fact(spark, store, records(spark, (3.0, 3.0, "20160301", "TX")))
     after = files(store)
-    assert {path for path in before if before[path] == after.get(path)} == {p for p in before if "home_month=1" in p}
-    changes = files(store, "changes")
+    assert before and {path for path in before if before[path] == after.get(path)} == set(before)
+    assert set(after) > set(before)
     for month in (JANUARY, FEBRUARY, [(3.0, 3.0, "20160301", "TX")]):
         merged_fact.merge_into_fact(spark, store, records(spark, *month))
-    assert files(store) == after and files(store, "changes") == changes
+    assert files(store) == after
+
+
+def test_a_merge_stores_each_row_once(spark):
+    """The fact and the change feed are read from the same rows."""
+    store = new_work_dir(spark, "fact")
+    merged_fact.merge_into_fact(spark, store, records(spark, *JANUARY, *FEBRUARY))
+    stored = [path for path in files(store) if "_commit" not in path]
+    assert spark.read.parquet(*stored).count() == 3 == len(feed(spark, store)) == len(fact(spark, store))
 
 
 def test_the_months_of_a_record_are_merged_where_they_were_gathered(spark):
