@@ -102,7 +102,7 @@ def _known(spark: SparkSession, store: str, raw: DataFrame, staged: str) -> Data
     other records are then neither moved nor sorted."""
     stored, merges = _read(spark, store, "fact")
     if not merges:
-        return stored
+        return stored.where("false")  # known to be empty while planning, so it costs no shuffle
     brought = raw.select(arrival_columns()["immi_id"].alias("immi_id"))
     stored.select("immi_id").join(brought.hint("shuffle_hash"), "immi_id", "left_semi").write.parquet(f"{staged}/again")
     again = spark.read.schema("immi_id bigint").parquet(f"{staged}/again")

@@ -80,6 +80,12 @@ def test_the_months_of_a_record_are_merged_where_they_were_gathered(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_a_first_merge_shuffles_its_rows_once(spark):
+    raw, store = records(spark, *JANUARY, *MARCH), new_work_dir(spark, "fact")
+    states = merged_fact.successive_states(merged_fact._known(spark, store, raw, store), merged_fact.month_versions(raw))
+    assert states._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_an_older_month_never_replaces_a_newer_version(spark):
     store = new_work_dir(spark, "fact")
     for month in (MARCH, FEBRUARY, JANUARY):
